@@ -7,6 +7,8 @@ condition is TRUE are touched, so a NULL test leaves the row as it was.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +82,8 @@ def check_unique_matches(target: DataFrame, source: DataFrame, keys: list[str])
 
     Repeated keys that match nothing are allowed (they are all inserted).
     """
-    repeated = (source.filter(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+    any_null = reduce(operator.or_, [F.col(k).isNull() for k in keys])
+    repeated = (source.filter(~any_null)
                 .groupBy(*keys).count().filter(F.col("count") > 1).select(*keys))
     if repeated.limit(1).count() == 0:
         return
