@@ -3,9 +3,10 @@
 Layout under ``<root>/<layer>/<name>``:
 
 * ``versions/<n>``   full snapshot of version ``n`` (WRITE, UPDATE, DELETE, MERGE)
-* ``changes/version=<n>``  an upsert change set: version ``n`` is its base
-  snapshot with every later change set up to ``n`` merged in by key.  Applying
-  a daily batch writes only the batch, not the whole table.
+* ``changes/group=<n>``  upsert change sets, one ``version`` value each: version
+  ``n`` is its base snapshot with every change set up to ``n`` merged in by
+  key.  Applying daily batches writes only the batches, not the whole table,
+  and the batches committed together share one group of files.
 * ``history``        one row per committed version.
 
 An ADD COLUMNS version stores no data: it reads its parent version with the new
@@ -139,8 +140,8 @@ class VersionedTable:
         staged = (changes.withColumnRenamed(sequence_col, "_seq")
                   .join(F.broadcast(mapping), "_seq")  # one row per batch: bounded
                   .select(*cols, "version"))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.changes_path))
+        group = f"{self.changes_path}/group={last + 1:010d}"
+        staged.sortWithinPartitions("version").write.mode("overwrite").parquet(group)
         counts = self._change_row_counts(base, last + len(pending), entries[base]["row_count"])
         self._commit([(numbers[seq], operation, counts[numbers[seq]], "changes", base, str(seq))
                       for seq in pending])
