@@ -122,18 +122,6 @@ def quarantine_reasons_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine_reasons(src.customers, src.products, src.orders)
 
 
-def validation_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts of the three silver and three quarantine tables as written."""
-    from lakeshore.plans.pipeline import silver_stage, validation_counts
-    lake = Lakehouse.fresh(spark)
-    from lakeshore.plans.pipeline import bronze_stage
-    from lakeshore.store.lakehouse import AuditLog
-    audit = AuditLog(lake)
-    bronze_stage(lake, audit, Extracts(spark, source_dir))
-    silver_stage(lake, audit)
-    return validation_counts(lake)
-
-
 QUARANTINE_REASONS_SQL = """
 SELECT 'customers' AS dataset, 'customer_id_not_null' AS rule, count(*) FILTER (WHERE customer_id IS NULL) AS failed_rows FROM customers_raw
 UNION ALL SELECT 'customers', 'email_not_null', count(*) FILTER (WHERE email IS NULL) FROM customers_raw
