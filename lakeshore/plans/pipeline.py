@@ -178,3 +178,40 @@ UNION ALL SELECT 'silver', 'orders', count(*) FROM v
 UNION ALL SELECT 'quarantine', 'customers', count(*) FROM qc
 UNION ALL SELECT 'quarantine', 'products', count(*) FROM qp
 UNION ALL SELECT 'quarantine', 'orders', count(*) FROM qo"""
+
+
+def _profile_sql() -> str:
+    parts = []
+    for d in DAILY_EXTRACTS:
+        for f in d.schema.fields:
+            parts.append(
+                f"SELECT '{d.table}' AS table_name, '{f.name}' AS column_name, "
+                f"'{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, "
+                f"count(*) - count({f.name}) AS null_count, count(DISTINCT {f.name}) AS distinct_count "
+                f"FROM {d.table}")
+    return "\nUNION ALL ".join(parts)
+
+
+#: One statement per column of the three extracts, generated from their schemas.
+DATA_PROFILE_COLUMNS_SQL = _profile_sql()
+
+LAYER_INVENTORY_SQL = _V + """,
+daily AS (SELECT CAST(order_date AS DATE) AS d FROM v GROUP BY 1),
+monthly AS (SELECT year(order_date), month(order_date) FROM v GROUP BY 1, 2),
+cs AS (SELECT v.customer_id, c.first_name, c.last_name FROM v JOIN c ON v.customer_id = c.customer_id GROUP BY ALL),
+ps AS (SELECT v.product_id, p.product_name, p.category FROM v JOIN p ON v.product_id = p.product_id GROUP BY ALL)
+SELECT 'audit' AS layer, 'landing_validation_report' AS table_name, CAST(3 AS BIGINT) AS row_count
+UNION ALL SELECT 'audit', 'pipeline_audit', 10
+UNION ALL SELECT 'bronze', 'customers', count(*) FROM customers_raw
+UNION ALL SELECT 'bronze', 'products', count(*) FROM products_raw
+UNION ALL SELECT 'bronze', 'orders', count(*) FROM orders_raw
+UNION ALL SELECT 'silver', 'customers', count(*) FROM c
+UNION ALL SELECT 'silver', 'products', count(*) FROM p
+UNION ALL SELECT 'silver', 'orders', count(*) FROM v
+UNION ALL SELECT 'quarantine', 'customers', count(*) FROM qc
+UNION ALL SELECT 'quarantine', 'products', count(*) FROM qp
+UNION ALL SELECT 'quarantine', 'orders', count(*) FROM qo
+UNION ALL SELECT 'gold', 'daily_sales', count(*) FROM daily
+UNION ALL SELECT 'gold', 'monthly_sales', count(*) FROM monthly
+UNION ALL SELECT 'gold', 'customer_summary', count(*) FROM cs
+UNION ALL SELECT 'gold', 'product_summary', count(*) FROM ps"""
