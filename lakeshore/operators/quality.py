@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.rules import Rule, passes
+from lakeshore.functions.rules import Rule, all_pass, passes
 
 
 def valid_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Rows for which every rule is TRUE; repeats are kept."""
-    return df.filter(passes(rules))
+    """Rows for which every rule is TRUE; repeats are kept.
+
+    A filter keeps only TRUE rows, so NULL results already fail; the bare
+    conjunction lets Catalyst split it and push each rule to the scan.
+    """
+    return df.filter(all_pass(rules))
 
 
 def quarantined_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
