@@ -44,3 +44,23 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per non-empty partition (empty partitions have no row)."""
     return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def repartition_table(df: DataFrame, partitions: int) -> tuple[DataFrame, int]:
+    """Spread rows round-robin over ``partitions`` and report the partition count."""
+    spread = df.repartition(partitions)
+    return spread, spread.rdd.getNumPartitions()
+
+
+def cached_count(df: DataFrame) -> int:
+    """Cache a table, fill the cache with a count, release it; returns the count."""
+    cached = df.cache()
+    try:
+        return cached.count()
+    finally:
+        cached.unpersist()
+
+
+def table_preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """``n`` rows of a table; with ``order_by`` the same rows every time (a top-n, no full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -65,6 +65,22 @@ def product_summary(orders: DataFrame, products: DataFrame) -> DataFrame:
         round_money(F.col("_s") * F.col("_copies")).alias("revenue"))
 
 
+def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Inner equi-join on customer_id, one copy of the key.
+
+    Every order row pairs with every customer row of its id.  Lineage columns
+    are dropped from the dimension so no column name repeats.
+    """
+    dim = customers.drop(*[c for c in customers.columns if c in orders.columns and c != "customer_id"])
+    return orders.join(dim, "customer_id", "inner")
+
+
+def orders_with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Inner equi-join on product_id, one copy of the key, clashing columns dropped from products."""
+    dim = products.drop(*[c for c in products.columns if c in orders.columns and c != "product_id"])
+    return orders.join(dim, "product_id", "inner")
+
+
 def build_gold(orders: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """The four gold tables from silver orders, customers and products."""
     return {
@@ -100,6 +116,14 @@ def _gold_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return lake.table("gold", name)
 
 
+def orders_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid orders with their customer's and product's attributes (inner joins)."""
+    silver = SilverInputs(spark, source_dir)
+    enriched = orders_with_products(orders_with_customers(silver.orders, silver.customers), silver.products)
+    return enriched.select(*silver.orders.columns, "first_name", "last_name", "customer_status",
+                           "product_name", "category", "brand", "unit_price")
+
+
 def daily_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite gold daily_sales."""
     return _gold_job(spark, source_dir, "daily_sales")
@@ -159,3 +183,7 @@ DAILY_SALES_SQL = VALID_ORDERS_CTE + "SELECT * FROM daily"
 MONTHLY_SALES_SQL = VALID_ORDERS_CTE + "SELECT * FROM monthly"
 CUSTOMER_SUMMARY_SQL = VALID_ORDERS_CTE + "SELECT * FROM cs"
 PRODUCT_SUMMARY_SQL = VALID_ORDERS_CTE + "SELECT * FROM ps"
+
+ORDERS_ENRICHED_SQL = VALID_ORDERS_CTE + """
+SELECT v.*, c.first_name, c.last_name, c.customer_status, p.product_name, p.category, p.brand, p.unit_price
+FROM v JOIN c ON v.customer_id = c.customer_id JOIN p ON v.product_id = p.product_id"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.profile import column_profile
+from lakeshore.operators.profile import column_profile, partition_profile, repartition_table
 from lakeshore.plans.gold import build_gold
 from lakeshore.plans.silver import (quarantine_customers, quarantine_orders, quarantine_products,
                                     valid_customers, valid_orders, valid_products)
@@ -137,6 +137,19 @@ def medallion_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return medallion_pipeline(Lakehouse.fresh(spark), Extracts(spark, source_dir))
 
 
+def audit_trail_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every audit row of one medallion run, newest first."""
+    lake = Lakehouse.fresh(spark)
+    medallion_pipeline(lake, Extracts(spark, source_dir))
+    return AuditLog(lake).trail()
+
+
+def silver_partition_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per non-empty partition of silver orders spread round-robin over 8 partitions."""
+    spread, _ = repartition_table(valid_orders(Extracts(spark, source_dir).orders), 8)
+    return partition_profile(spread)
+
+
 def validation_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.fresh(spark)
     audit = AuditLog(lake)

@@ -23,6 +23,7 @@ CASES = [
     (gold.monthly_sales_job, gold.MONTHLY_SALES_SQL),
     (gold.customer_summary_job, gold.CUSTOMER_SUMMARY_SQL),
     (gold.product_summary_job, gold.PRODUCT_SUMMARY_SQL),
+    (gold.orders_enriched_job, gold.ORDERS_ENRICHED_SQL),
     (reports.sales_summary_view_job, reports.SALES_SUMMARY_VIEW_SQL),
     (reports.total_revenue_job, reports.TOTAL_REVENUE_SQL),
     (reports.total_orders_job, reports.TOTAL_ORDERS_SQL),
