@@ -41,6 +41,7 @@ class VersionedTable:
         self.name = name
         self.keys = keys or []
         self.base = lake.path(layer, name)
+        self._cache: dict[int, dict] | None = None
 
     # -- paths ---------------------------------------------------------------
     def version_path(self, version: int) -> str:
@@ -61,17 +62,19 @@ class VersionedTable:
         return self.spark.read.schema(HISTORY_DDL).parquet(self.history_path)
 
     def _entries(self) -> dict[int, dict]:
-        """All committed versions (one small row each) keyed by number."""
-        h = self._history_all()
-        if h is None:
-            return {}
-        return {r["version"]: r.asDict() for r in h.collect()}
+        """All committed versions (one small row each) keyed by number.
+
+        Read once and then kept current by this object's own commits (one
+        writer per table).
+        """
+        if self._cache is None:
+            h = self._history_all()
+            self._cache = {} if h is None else {r["version"]: r.asDict() for r in h.collect()}
+        return self._cache
 
     def latest_version(self) -> int | None:
-        h = self._history_all()
-        if h is None:
-            return None
-        return h.agg(F.max("version")).first()[0]
+        entries = self._entries()
+        return max(entries) if entries else None
 
     def history(self) -> DataFrame:
         """Versions newest first: version, operation, row_count, committed_at."""
@@ -81,9 +84,13 @@ class VersionedTable:
         return h.select("version", "operation", "row_count", "committed_at").orderBy(F.desc("version"))
 
     def _commit(self, rows: list[tuple]) -> None:
+        entries = self._entries()
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         data = [(v, op, n, now, kind, parent, detail) for v, op, n, kind, parent, detail in rows]
         self.spark.createDataFrame(data, HISTORY_DDL).coalesce(1).write.mode("append").parquet(self.history_path)
+        names = ["version", "operation", "row_count", "committed_at", "kind", "parent_version", "detail"]
+        for row in data:
+            entries[row[0]] = dict(zip(names, row))
 
     # -- writes --------------------------------------------------------------
     def write(self, df: DataFrame, operation: str) -> int:
@@ -110,7 +117,8 @@ class VersionedTable:
         self._commit([(version, "ADD COLUMNS", entries[parent]["row_count"], "columns", parent, detail)])
         return version
 
-    def apply_change_sets(self, changes: DataFrame, sequence_col: str, operation: str = "MERGE") -> list[int]:
+    def apply_change_sets(self, changes: DataFrame, sequence_col: str, operation: str = "MERGE",
+                          count_rows: bool = True) -> list[int]:
         """Commit one upsert version per distinct ``sequence_col`` value, in order.
 
         ``changes`` holds the table's columns plus ``sequence_col`` and at most
@@ -142,8 +150,9 @@ class VersionedTable:
                   .select(*cols, "version"))
         group = f"{self.changes_path}/group={last + 1:010d}"
         staged.sortWithinPartitions("version").write.mode("overwrite").parquet(group)
-        counts = self._change_row_counts(base, last + len(pending), entries[base]["row_count"])
-        self._commit([(numbers[seq], operation, counts[numbers[seq]], "changes", base, str(seq))
+        counts = (self._change_row_counts(base, last + len(pending), entries[base]["row_count"])
+                  if count_rows else {})
+        self._commit([(numbers[seq], operation, counts.get(numbers[seq]), "changes", base, str(seq))
                       for seq in pending])
         return [numbers[s] for s in pending]
 
