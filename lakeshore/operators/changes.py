@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Sources up to this many rows are merged by broadcasting them; larger ones by
-#: a shuffled full outer join.  The row count is measured before choosing.
-BROADCAST_SOURCE_ROWS = 2_000_000
+#: Sources up to this many rows (some 40 MB of order rows) are merged by
+#: broadcasting them; larger ones by a shuffled full outer join.  The row count
+#: is measured before choosing.
+BROADCAST_SOURCE_ROWS = 250_000
 
 
 class MergeConflictError(ValueError):

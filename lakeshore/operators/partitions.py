@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.changes import merge_upsert
+from lakeshore.operators.changes import BROADCAST_SOURCE_ROWS, merge_upsert
 from lakeshore.store.lakehouse import Lakehouse
 
 
@@ -44,7 +44,7 @@ def rewrite_partitions(lake: Lakehouse, layer: str, name: str, changes: DataFram
     cols = table.columns
     changes = changes.select(*cols)
     old_parts = (table.join(F.broadcast(changes.select(*keys).distinct()), keys, "left_semi")
-                 if changes.count() <= 2_000_000 else table.join(changes.select(*keys), keys, "left_semi"))
+                 if changes.count() <= BROADCAST_SOURCE_ROWS else table.join(changes.select(*keys), keys, "left_semi"))
     touched_df = old_parts.select(*partition_cols).union(changes.select(*partition_cols)).distinct()
     # One row per partition value: bounded by the table's partition count.
     touched = [tuple(r) for r in touched_df.collect()]
