@@ -212,14 +212,39 @@ class VersionedTable:
         latest = latest_per_key(changes, self.keys, ["version"]).drop("version")
         return merge_upsert(base, latest, self.keys, check=False)
 
+    def compact(self) -> int:
+        """Materialise the latest version as a snapshot (operation OPTIMIZE).
+
+        Reads of later versions then merge only the change sets after it.
+        The rows are those of the version it compacts; earlier versions stay.
+        """
+        return self.write(self.read(), "OPTIMIZE")
+
+    def _data_paths(self, version: int, entries: dict[int, dict]) -> list[str]:
+        entry = entries[version]
+        if entry["kind"] == "snapshot":
+            return [self.version_path(version)]
+        if entry["kind"] == "columns":
+            return self._data_paths(entry["parent_version"], entries)
+        return self._data_paths(entry["parent_version"], entries) + [self.changes_path]
+
     def detail(self) -> DataFrame:
-        """Storage details of the latest version: format, location, files, bytes."""
-        df = self.read()
-        files = df.select(F.col("_metadata.file_path").alias("path"),
-                          F.col("_metadata.file_size").alias("size")).distinct()
-        return files.agg(
+        """Storage details of the latest version: format, location, files, bytes.
+
+        Counts the files a read of that version touches (its snapshot, plus
+        the change-set files for a change version).
+        """
+        entries = self._entries()
+        latest = max(entries)
+        parts = [self.spark.read.parquet(p).select(F.col("_metadata.file_path").alias("path"),
+                                                   F.col("_metadata.file_size").alias("size"))
+                 for p in self._data_paths(latest, entries)]
+        files = parts[0]
+        for p in parts[1:]:
+            files = files.unionByName(p)
+        return files.distinct().agg(
             F.lit("parquet").alias("format"),
             F.lit(self.base).alias("location"),
-            F.lit(self.latest_version()).cast("bigint").alias("version"),
+            F.lit(latest).cast("bigint").alias("version"),
             F.count(F.lit(1)).alias("num_files"),
             F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("size_in_bytes"))

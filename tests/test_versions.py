@@ -55,6 +55,10 @@ def test_change_sets_equal_sequential_merges_and_resume(spark):
     counts = {r["version"]: r["row_count"] for r in table.history().collect()}
     for version in range(4):
         assert counts[version] == table.read(version).count()
+    assert table.detail().first()["num_files"] >= 2
+    latest = _rows(table.read())
+    assert table.compact() == 4
+    assert _rows(table.read()) == latest and _rows(table.read(3)) == latest
 
 
 def test_detail_reports_files_and_bytes(spark):
