@@ -9,9 +9,11 @@ spread over as many join keys as there are months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.sequences import next_timestamp
+
 
 def asof_lookup(events: DataFrame, event_key: str, event_ts: str,
                 points: DataFrame, point_key: str, point_ts: str, value: str,
@@ -24,8 +26,7 @@ def asof_lookup(events: DataFrame, event_key: str, event_ts: str,
     """
     pts = (points.filter(F.col(value).isNotNull() & F.col(point_key).isNotNull() & F.col(point_ts).isNotNull())
            .groupBy(point_key, point_ts).agg(F.max(value).alias("_value")))
-    w = Window.partitionBy(point_key).orderBy(point_ts)
-    intervals = pts.withColumn("_until", F.lead(point_ts).over(w))
+    intervals = next_timestamp(pts, [point_key], point_ts, "_until")
     # Months an interval covers; an open interval runs to the last event month.
     last_event = events.select(F.max(event_ts)).scalar()
     months = intervals.withColumn("_month", F.explode(F.sequence(

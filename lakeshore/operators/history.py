@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.sequences import next_timestamp
+
 
 def validity_intervals(df: DataFrame, key: str, ts: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
@@ -13,12 +15,12 @@ def validity_intervals(df: DataFrame, key: str, ts: str,
 
     ``valid_to`` is the least ``ts`` of the same key strictly greater than the
     row's own.  It is computed on the distinct (key, ts) pairs, so rows sharing
-    a timestamp share an interval and repeated rows cost nothing extra.
+    a timestamp share an interval and repeated rows cost nothing extra, and
+    per (key, month) so one key's long history is not sorted in one task.
     """
     rows = df.filter(F.col(key).isNotNull()).distinct()
     stamps = rows.select(key, ts).distinct()
-    w = Window.partitionBy(key).orderBy(ts)
-    intervals = stamps.withColumn(valid_to, F.lead(ts).over(w))
+    intervals = next_timestamp(stamps, [key], ts, valid_to)
     return (rows.join(intervals, [key, ts], "inner")
             .withColumn(valid_from, F.col(ts))
             .withColumn(current, F.col(valid_to).isNull())

@@ -190,3 +190,17 @@ def test_nan_price_rows_compare_equal_in_quarantine(spark):
     df = spark.createDataFrame(rows, PRODUCTS_SCHEMA)
     q = silver.quarantine_products(df).collect()
     assert len(q) == 1 and math.isnan(q[0]["unit_price"])
+
+
+def test_next_timestamp_crosses_empty_months(spark):
+    import random
+    from lakeshore.operators.sequences import next_timestamp
+    rnd = random.Random(11)
+    stamps = {(k, T(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 300)))
+              for k in ("a", "b", "c") for _ in range(40)}
+    stamps |= {("lonely", T(2024, 1, 5)), ("lonely", T(2024, 9, 5))}
+    df = spark.createDataFrame(sorted(stamps), "k STRING, ts TIMESTAMP_NTZ")
+    got = {(r["k"], r["ts"]): r["nxt"] for r in next_timestamp(df, ["k"], "ts", "nxt").collect()}
+    for k, t in stamps:
+        later = [t2 for k2, t2 in stamps if k2 == k and t2 > t]
+        assert got[(k, t)] == (min(later) if later else None)
