@@ -17,6 +17,7 @@ from lakeshore.plans.silver import (quarantine_customers, quarantine_orders, qua
 from lakeshore.sources.extracts import DAILY_EXTRACTS, Extracts
 from lakeshore.sources.landing import add_lineage, landing_manifest, landing_report
 from lakeshore.store.lakehouse import AuditLog, Lakehouse
+from lakeshore.store.versioned import VersionedTable
 
 LINEAGE = ["ingestion_timestamp", "source_file"]
 DATASETS = ("customers", "products", "orders")
@@ -40,12 +41,25 @@ def bronze_stage(lake: Lakehouse, audit: AuditLog, src: Extracts) -> None:
         audit.record("Bronze Ingestion", d.name, rows)
 
 
+def silver_orders_table(lake: Lakehouse) -> VersionedTable:
+    """Silver orders keep versions: changes after the pipeline become versions 1, 2, ..."""
+    return VersionedTable(lake, "silver", "orders", keys=["order_id"])
+
+
 def silver_stage(lake: Lakehouse, audit: AuditLog) -> None:
-    """Split each bronze table into silver and quarantine; audit the silver counts."""
+    """Split each bronze table into silver and quarantine; audit the silver counts.
+
+    Silver orders is written as a new WRITE version, so a rerun rebuilds it
+    from bronze and later changes stay readable as older versions.
+    """
     for name in DATASETS:
         bronze = lake.table("bronze", name).drop(*LINEAGE)
         valid, quarantine = SPLITS[name]
-        rows = lake.overwrite("silver", name, valid(bronze))
+        if name == "orders":
+            table = silver_orders_table(lake)
+            rows = table.row_count(table.write(valid(bronze), "WRITE"))
+        else:
+            rows = lake.overwrite("silver", name, valid(bronze))
         lake.overwrite("quarantine", name, quarantine(bronze))
         audit.record("Silver Transformation", name, rows)
 

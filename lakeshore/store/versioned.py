@@ -76,6 +76,11 @@ class VersionedTable:
         entries = self._entries()
         return max(entries) if entries else None
 
+    def row_count(self, version: int | None = None) -> int | None:
+        """Rows of a version as recorded when it was committed."""
+        entries = self._entries()
+        return entries[max(entries) if version is None else version]["row_count"]
+
     def history(self) -> DataFrame:
         """Versions newest first: version, operation, row_count, committed_at."""
         h = self._history_all()

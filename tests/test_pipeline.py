@@ -53,6 +53,25 @@ def test_rerun_replaces_tables_and_appends_audit_rows(spark, sf_small):
     assert [r["pipeline_name"] for r in first] == ["Bronze Ingestion"] * 3 + ["Silver Transformation"] * 3 + ["Gold Analytics"] * 4
 
 
+def test_changes_leave_gold_stale_and_a_rerun_discards_them(spark, sf_small):
+    from lakeshore.plans.changes import complete_pending
+    from lakeshore.plans.pipeline import silver_orders_table
+    lake = Lakehouse.fresh(spark)
+    src = Extracts(spark, sf_small)
+    medallion_pipeline(lake, src)
+    daily_before = _sorted(lake.table("gold", "daily_sales"))
+    table = silver_orders_table(lake)
+    original = _sorted(table.read())
+    table.write(complete_pending(table.read()), "UPDATE")
+    assert lake.table("silver", "orders").filter(F.col("order_status") == "Pending").count() == 0
+    assert _sorted(lake.table("gold", "daily_sales")) == daily_before
+    medallion_pipeline(lake, src)
+    table = silver_orders_table(lake)
+    assert _sorted(table.read()) == original
+    assert [r["operation"] for r in table.history().collect()] == ["WRITE", "UPDATE", "WRITE"]
+    assert _sorted(table.read(1)) != original
+
+
 def _order(oid, month, amount=1.0):
     when = dt.datetime(2024, month, 5, 10)
     return (oid, "C1", "P1", 1, when, (when + dt.timedelta(days=1)).date(), amount, "Completed", "f", when)
