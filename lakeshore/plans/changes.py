@@ -241,3 +241,17 @@ SELECT p.* REPLACE (coalesce(lp.latest, p.unit_price) AS unit_price) FROM p LEFT
 
 ADD_DISCOUNT_COLUMN_SQL = _CTE + "SELECT *, CAST(NULL AS DOUBLE) AS discount FROM v"
 READ_VERSION_ZERO_SQL = _CTE + "SELECT * FROM v"
+
+
+def _table_columns_sql() -> str:
+    from lakeshore.sources.extracts import ORDERS_SCHEMA
+    cols = [(f.name, f.dataType.simpleString()) for f in ORDERS_SCHEMA.fields]
+    cols += [("order_date_only", "date"), ("order_year", "int"), ("order_month", "int"), ("discount", "double")]
+    parts = [f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, '{dtype}' AS data_type, "
+             + ("count(*)" if name == "discount" else f"count(*) - count({name})") + " AS null_count FROM v"
+             for i, (name, dtype) in enumerate(cols)]
+    return _CTE + "\nUNION ALL ".join(parts)
+
+
+#: Columns of silver orders after the discount column is added, generated from the schema.
+TABLE_COLUMNS_SQL = _table_columns_sql()

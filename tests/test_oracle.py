@@ -72,6 +72,7 @@ CASES = [
     (changes.apply_price_changes_job, changes.APPLY_PRICE_CHANGES_SQL),
     (changes.add_discount_column_job, changes.ADD_DISCOUNT_COLUMN_SQL),
     (changes.read_version_zero_job, changes.READ_VERSION_ZERO_SQL),
+    (changes.table_columns_job, changes.TABLE_COLUMNS_SQL),
     (pipeline.landing_manifest_job, pipeline.LANDING_MANIFEST_SQL),
     (pipeline.landing_profile_report_job, pipeline.LANDING_PROFILE_REPORT_SQL),
     (pipeline.validation_counts_job, pipeline.VALIDATION_COUNTS_SQL),
