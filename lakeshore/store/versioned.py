@@ -217,6 +217,16 @@ class VersionedTable:
         latest = latest_per_key(changes, self.keys, ["version"]).drop("version")
         return merge_upsert(base, latest, self.keys, check=False)
 
+    def change_sets_since_snapshot(self) -> int:
+        """How many change versions a read of the latest version merges."""
+        entries = self._entries()
+        v = max(entries)
+        n = 0
+        while entries[v]["kind"] != "snapshot":
+            n += entries[v]["kind"] == "changes"
+            v = v - 1 if entries[v]["kind"] == "changes" else entries[v]["parent_version"]
+        return n
+
     def compact(self) -> int:
         """Materialise the latest version as a snapshot (operation OPTIMIZE).
 
