@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -35,7 +37,8 @@ def rank_desc(df: DataFrame, value: str, rank_col: str = "rank",
     Equal values share a rank and leave a gap (30, 30, 10 rank 1, 1, 3).  NULL
     values rank after every non-NULL value and share one rank.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per distinct value, read by four later steps: computed once.
+    counts = materialize(df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     bounds = sorted(set(counts.approxQuantile(value, [i / buckets for i in range(1, buckets)], 0.001)))
     bucketed = counts.withColumn("_b", _bucket_expr(value, bounds))
     # Rows above each value within its bucket: distinct values, so a row frame works.

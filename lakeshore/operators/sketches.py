@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,11 +39,14 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, out: str,
     candidate_share = candidate_share or min_share * 0.9
     found = df.select(column).freqItems([column], candidate_share).first()[0]
     candidates = [v for v in found if v is not None]
-    spark = df.sparkSession
     if not candidates:
-        return spark.createDataFrame([], f"{column} {df.schema[column].dataType.simpleString()}, {out} BIGINT")
-    cand = spark.createDataFrame([(v,) for v in candidates], df.select(column).schema)
-    total = df.select(F.count(F.lit(1))).scalar()
-    counted = (df.join(F.broadcast(cand), column, "left_semi")
-               .groupBy(column).agg(F.count(F.lit(1)).alias(out)))
-    return counted.filter(F.col(out) >= F.lit(min_share) * total)
+        return df.sparkSession.createDataFrame(
+            [], f"{column} {df.schema[column].dataType.simpleString()}, {out} BIGINT")
+    # One pass: candidates keep their value, every other row counts under NULL,
+    # so the same aggregation yields the candidates' counts and the total.
+    tagged = df.select(F.when(F.col(column).isin(candidates), F.col(column)).alias(column))
+    counts = tagged.groupBy(column).agg(F.count(F.lit(1)).alias(out))
+    total = F.sum(out).over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .filter(F.col(column).isNotNull() & (F.col(out) >= F.lit(min_share) * F.col("_total")))
+            .drop("_total"))

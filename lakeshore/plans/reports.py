@@ -80,9 +80,15 @@ def kpi_revenue(orders: DataFrame) -> DataFrame:
 
 
 def above_average_days(daily: DataFrame) -> DataFrame:
-    """Days strictly above the mean daily revenue (an uncorrelated scalar subquery)."""
-    mean = daily.select(F.avg("daily_revenue")).scalar()
-    return daily.filter(F.col("daily_revenue") > mean)
+    """Days strictly above the mean daily revenue (NULL days never qualify).
+
+    The mean comes from a window over the whole daily table, one row per
+    calendar day, so the orders behind it are aggregated once instead of once
+    for the mean and again for the filter.
+    """
+    mean = F.avg("daily_revenue").over(Window.partitionBy())
+    return (daily.withColumn("_mean", mean).filter(F.col("daily_revenue") > F.col("_mean"))
+            .drop("_mean"))
 
 
 def product_revenue_rank(summary: DataFrame) -> DataFrame:
