@@ -14,6 +14,7 @@ from lakeshore.operators.sketches import approx_distinct, approx_percentiles, he
 from lakeshore.plans.gold import VALID_ORDERS_CTE as _CTE
 from lakeshore.plans.gold import SilverInputs, daily_sales
 from lakeshore.plans.silver import valid_orders
+from lakeshore.session import materialize
 from lakeshore.sources.extracts import Extracts
 
 MONTH = ["order_year", "order_month"]
@@ -23,12 +24,17 @@ ORDER_STATUSES = ["Completed", "Pending", "Cancelled", "Shipped", "Returned"]
 # -- customers ------------------------------------------------------------------
 
 def customer_rfm(orders: DataFrame) -> DataFrame:
-    """Recency (days to the latest order day overall), frequency and spend per customer."""
-    reference_day = orders.select(F.max("order_date_only")).scalar()
-    per = orders.groupBy("customer_id").agg(
+    """Recency (days to the latest order day overall), frequency and spend per customer.
+
+    The per-customer table (far smaller than the orders) is computed once;
+    the reference day, the greatest last-order day, is read from it rather
+    than from a second scan of the orders.
+    """
+    per = materialize(orders.groupBy("customer_id").agg(
         F.max("order_date_only").alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("total_amount").alias("_spend"))
+        F.sum("total_amount").alias("_spend")))
+    reference_day = per.select(F.max("last_order_date")).scalar()
     return per.select(
         "customer_id", "last_order_date",
         F.datediff(reference_day, F.col("last_order_date")).cast("int").alias("recency_days"),
