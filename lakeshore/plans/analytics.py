@@ -202,7 +202,12 @@ def rolling_7day_revenue(daily: DataFrame) -> DataFrame:
 
 
 def daily_sales_filled(daily: DataFrame) -> DataFrame:
-    """Every calendar day between the first and last sales day, zeros where none."""
+    """Every calendar day between the first and last sales day, zeros where none.
+
+    The daily table (one row per sales day) is read twice, for its bounds and
+    for the join, so it is computed once.
+    """
+    daily = materialize(daily)
     bounds = daily.agg(F.min("order_date_only").alias("lo"), F.max("order_date_only").alias("hi"))
     calendar = bounds.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias("order_date_only"))
