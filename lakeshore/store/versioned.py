@@ -130,7 +130,11 @@ class VersionedTable:
         one row per key and sequence value.  Sequence values already committed
         are skipped, so a rerun after a stop resumes at the first one not yet
         applied and applies none twice.  All pending sets are written by one
-        job, partitioned by their version number.
+        job into one file group, sorted by version.
+
+        ``count_rows`` records each version's row count in the history, which
+        reads the keys of the base and of all its change sets; a stream that
+        commits a version per micro-batch turns it off and records NULL.
         """
         if not self.keys:
             raise ValueError("change sets need key columns")
@@ -187,7 +191,11 @@ class VersionedTable:
         return 0 if latest is None else latest + 1
 
     def _register(self, version: int) -> None:
-        """Point the catalog table at a snapshot version."""
+        """Point the catalog table at a snapshot version.
+
+        The catalog entry follows snapshots only; a version made of change
+        sets is read with ``read()``, which merges them on their snapshot.
+        """
         self.lake.ensure_layer(self.layer)
         name = self.lake.qualified(self.layer, self.name)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
