@@ -82,6 +82,43 @@ class Lakehouse:
         body = select_sql.format(**{lay: f"`{self.database(lay)}`" for lay in LAYERS})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {body}")
 
+    def attach(self) -> list[tuple[str, str]]:
+        """Register every table stored under this root in the session catalog.
+
+        For a lakehouse written by another session: plain tables are
+        registered at their folder (partitions recovered), versioned tables at
+        their latest snapshot.  Returns the (layer, table) pairs registered.
+        """
+        from lakeshore.store.versioned import VersionedTable
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        attached = []
+        for layer in LAYERS:
+            folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}")
+            fs = folder.getFileSystem(conf)
+            if not fs.exists(folder):
+                continue
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if not status.isDirectory() or name.startswith(("_", ".")) or name.endswith("__staged"):
+                    continue
+                self.ensure_layer(layer)
+                path = self.path(layer, name)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/history")):
+                    table = VersionedTable(self, layer, name)
+                    entries = table._entries()
+                    snapshots = [v for v, e in entries.items() if e["kind"] == "snapshot"]
+                    if snapshots:
+                        table._register(max(snapshots))
+                else:
+                    self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} "
+                                   f"USING parquet LOCATION '{path}'")
+                    if self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").filter(
+                            "col_name = '# Partition Information'").count():
+                        self.spark.catalog.recoverPartitions(f"{self.database(layer)}.{name}")
+                attached.append((layer, name))
+        return attached
+
     # -- reads ---------------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")

@@ -72,6 +72,18 @@ def test_changes_leave_gold_stale_and_a_rerun_discards_them(spark, sf_small):
     assert _sorted(table.read(1)) != original
 
 
+def test_attach_registers_a_stored_lakehouse(spark, sf_small):
+    lake = Lakehouse.fresh(spark)
+    medallion_pipeline(lake, Extracts(spark, sf_small))
+    partitioned = spark.range(6).withColumn("m", F.col("id") % 3)
+    lake.overwrite("sandbox", "parts", partitioned, partition_by=["m"])
+    again = Lakehouse(spark, lake.root, prefix=lake.prefix + "again_")
+    attached = again.attach()
+    assert sorted(attached) == sorted(lake.tables())
+    for layer, name in lake.tables():
+        assert again.table(layer, name).count() == lake.table(layer, name).count(), (layer, name)
+
+
 def _order(oid, month, amount=1.0):
     when = dt.datetime(2024, month, 5, 10)
     return (oid, "C1", "P1", 1, when, (when + dt.timedelta(days=1)).date(), amount, "Completed", "f", when)
