@@ -1,6 +1,7 @@
 """Edge cases of validation, gold, reports and changes on rows built here."""
 
 import datetime as dt
+import functools
 import math
 
 import pytest
@@ -204,3 +205,36 @@ def test_next_timestamp_crosses_empty_months(spark):
     for k, t in stamps:
         later = [t2 for k2, t2 in stamps if k2 == k and t2 > t]
         assert got[(k, t)] == (min(later) if later else None)
+
+
+def test_latest_prices_ties_nulls_and_unknown_products(spark):
+    from lakeshore.plans.changes import latest_prices
+    from lakeshore.sources.extracts import PRICE_CHANGES_SCHEMA
+    products = spark.createDataFrame([product("P1", 5.0), product("P1", 5.0), product("P2", 7.0),
+                                      product("P3", 9.0)], PRODUCTS_SCHEMA)
+    changes = spark.createDataFrame([
+        ("P1", 4.0, T(2024, 1, 1), "promotion"),
+        ("P1", 3.0, T(2024, 2, 1), "clearance"),
+        ("P1", 3.5, T(2024, 2, 1), "correction"),   # same time: the greater price wins
+        ("P1", None, T(2024, 3, 1), None),          # NULL prices are ignored
+        ("P2", None, T(2024, 1, 1), "seasonal"),
+        ("PX", 1.0, T(2024, 1, 1), "promotion"),     # unknown product
+    ], PRICE_CHANGES_SCHEMA)
+    got = sorted((r["product_id"], r["unit_price"]) for r in latest_prices(products, changes).collect())
+    assert got == [("P1", 3.5), ("P1", 3.5), ("P2", 7.0), ("P3", 9.0)]
+
+
+def test_staged_order_updates_are_five_raised_rows(spark, sf_small):
+    from lakeshore.plans.changes import stage_order_updates_job
+    from lakeshore.sources.extracts import Extracts
+    staged = stage_order_updates_job(spark, sf_small).collect()
+    valid = silver.valid_orders(Extracts(spark, sf_small).orders)
+    assert len(staged) == 5
+    for r in staged:
+        d = r.asDict()
+        amount = d.pop("total_amount")
+        cond = [F.col(k).eqNullSafe(v) for k, v in d.items()]
+        match = valid.filter(functools.reduce(lambda a, b: a & b, cond))
+        originals = [m["total_amount"] for m in match.collect()]
+        assert any((a is None and amount is None) or (a is not None and abs(a + 500 - amount) < 1e-9)
+                   for a in originals)
