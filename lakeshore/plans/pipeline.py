@@ -7,6 +7,8 @@ has finished; rerunning replaces every table and appends fresh audit rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,27 @@ def landing_stage(lake: Lakehouse, src: Extracts) -> DataFrame:
     return lake.table("audit", "landing_validation_report")
 
 
+def run_concurrently(tasks: list) -> None:
+    """Run a stage's independent tasks as concurrent Spark jobs and wait for all.
+
+    Small tables then use executors a large one leaves idle.  The first error
+    is raised after every task has finished, so the next stage never starts
+    after a failure.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        for future in futures:
+            future.result()
+
+
 def bronze_stage(lake: Lakehouse, audit: AuditLog, src: Extracts) -> None:
     """Each extract unchanged into its bronze table, with lineage; one audit row each."""
-    for d in DAILY_EXTRACTS:
-        rows = lake.overwrite("bronze", d.name, add_lineage(src.read(d)))
-        audit.record("Bronze Ingestion", d.name, rows)
+    def load(d):
+        def task():
+            rows = lake.overwrite("bronze", d.name, add_lineage(src.read(d)))
+            audit.record("Bronze Ingestion", d.name, rows)
+        return task
+    run_concurrently([load(d) for d in DAILY_EXTRACTS])
 
 
 def silver_orders_table(lake: Lakehouse) -> VersionedTable:
@@ -52,24 +70,29 @@ def silver_stage(lake: Lakehouse, audit: AuditLog) -> None:
     Silver orders is written as a new WRITE version, so a rerun rebuilds it
     from bronze and later changes stay readable as older versions.
     """
-    for name in DATASETS:
-        bronze = lake.table("bronze", name).drop(*LINEAGE)
-        valid, quarantine = SPLITS[name]
-        if name == "orders":
-            table = silver_orders_table(lake)
-            rows = table.row_count(table.write(valid(bronze), "WRITE"))
-        else:
-            rows = lake.overwrite("silver", name, valid(bronze))
-        lake.overwrite("quarantine", name, quarantine(bronze))
-        audit.record("Silver Transformation", name, rows)
+    def split(name):
+        def task():
+            bronze = lake.table("bronze", name).drop(*LINEAGE)
+            valid, quarantine = SPLITS[name]
+            if name == "orders":
+                table = silver_orders_table(lake)
+                rows = table.row_count(table.write(valid(bronze), "WRITE"))
+            else:
+                rows = lake.overwrite("silver", name, valid(bronze))
+            lake.overwrite("quarantine", name, quarantine(bronze))
+            audit.record("Silver Transformation", name, rows)
+        return task
+    run_concurrently([split(name) for name in DATASETS])
 
 
 def gold_stage(lake: Lakehouse, audit: AuditLog) -> None:
     tables = build_gold(lake.table("silver", "orders"), lake.table("silver", "customers"),
                         lake.table("silver", "products"))
-    for name, df in tables.items():
-        rows = lake.overwrite("gold", name, df)
-        audit.record("Gold Analytics", name, rows)
+    def build(name, df):
+        def task():
+            audit.record("Gold Analytics", name, lake.overwrite("gold", name, df))
+        return task
+    run_concurrently([build(name, df) for name, df in tables.items()])
 
 
 def medallion_pipeline(lake: Lakehouse, src: Extracts) -> DataFrame:

@@ -6,6 +6,7 @@ Tables live at ``<root>/<layer>/<name>`` and are registered as external tables i
 
 from __future__ import annotations
 
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -25,6 +26,7 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._databases: set[str] = set()
+        self._lock = threading.Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, base: str | None = None) -> "Lakehouse":
@@ -49,9 +51,10 @@ class Lakehouse:
 
     def ensure_layer(self, layer: str) -> None:
         db = self.database(layer)
-        if db not in self._databases:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
-            self._databases.add(db)
+        with self._lock:
+            if db not in self._databases:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
+                self._databases.add(db)
 
     # -- writes --------------------------------------------------------------
     def overwrite(self, layer: str, name: str, df: DataFrame,
@@ -148,15 +151,17 @@ class AuditLog:
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.rows: list[tuple] = []
+        self._lock = threading.Lock()
 
     def record(self, pipeline_name: str, dataset_name: str, row_count: int,
                status: str = "SUCCESS") -> None:
         """Append one audit row right after the stage's write succeeded."""
-        ts = datetime.now(timezone.utc).replace(tzinfo=None)
-        row = (pipeline_name, dataset_name, int(row_count), status, ts)
-        df = self.lake.spark.createDataFrame([row], AUDIT_DDL)
-        self.lake.append(*AUDIT_TABLE, df)
-        self.rows.append(row)
+        with self._lock:  # appends to one table are serialised
+            ts = datetime.now(timezone.utc).replace(tzinfo=None)
+            row = (pipeline_name, dataset_name, int(row_count), status, ts)
+            df = self.lake.spark.createDataFrame([row], AUDIT_DDL)
+            self.lake.append(*AUDIT_TABLE, df)
+            self.rows.append(row)
 
     def appended(self) -> DataFrame:
         """The rows this log object appended, in the audit table's schema."""
