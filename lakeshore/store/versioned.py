@@ -105,7 +105,7 @@ class VersionedTable:
         (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
          .parquet(self.version_path(version)))
         self._commit([(version, operation, int(obs.get["rows"]), "snapshot", None, None)])
-        self._register(version)
+        self._register(version, df.schema)
         return version
 
     def add_columns(self, fields: list[tuple[str, T.DataType]]) -> int:
@@ -190,7 +190,7 @@ class VersionedTable:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
-    def _register(self, version: int) -> None:
+    def _register(self, version: int, schema: T.StructType | None = None) -> None:
         """Point the catalog table at a snapshot version.
 
         The catalog entry follows snapshots only; a version made of change
@@ -198,8 +198,10 @@ class VersionedTable:
         """
         self.lake.ensure_layer(self.layer)
         name = self.lake.qualified(self.layer, self.name)
+        columns = "" if schema is None else "(" + ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ") "
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.version_path(version)}'")
+        self.spark.sql(f"CREATE TABLE {name} {columns}USING parquet LOCATION '{self.version_path(version)}'")
 
     # -- reads ---------------------------------------------------------------
     def read(self, version: int | None = None) -> DataFrame:
