@@ -2,16 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import exact_dedup, sharding
+from lakeshore.llm import exact_dedup, language_id, quality, sharding
+from lakeshore.llm.sample import labelled_sample
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, from 0 to ``folds`` - 1, by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def word_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document; fold 1 of 3 is held out from training."""
+    docs = table(spark, source_dir, "documents")
+    sample = labelled_sample(docs, docs.filter(fold(3) != 1), "lang")
+    found = language_id.language_column(spark, language_id.train(sample))
+    return (docs.select("doc_id", (fold(3) == 1).alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
+
+
+def train_quality(spark: SparkSession, source_dir: str) -> quality.QualityModel:
+    """The quality classifier fitted to the labelled documents outside fold 0 of 5."""
+    labels = table(spark, source_dir, "labels").filter(fold(5) != 0)
+    return quality.train(labelled_sample(table(spark, source_dir, "documents"), labels, "quality"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document; fold 0 of 5 is held out from training."""
+    score = quality.quality_column(spark, train_quality(spark, source_dir))
+    return (table(spark, source_dir, "documents")
+            .select("doc_id", (fold(5) == 0).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int")))
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the id of the copy that stays in its place."""
     return exact_dedup.duplicate_marks(table(spark, source_dir, "documents"))
