@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import exact_dedup, language_id, quality, sharding
+from lakeshore.llm import decontamination, exact_dedup, language_id, quality, secret_scan, sharding, toxicity
 from lakeshore.llm.sample import labelled_sample
 
 
@@ -56,3 +56,41 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.histogram_sort(docs, "key", "size", shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document consists of test questions and answers, and of which."""
+    found = decontamination.with_overlaps(table(spark, source_dir, "documents").select("doc_id", "text"),
+                                          table(spark, source_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct("overlap.runs.item"))
+    return found.select(
+        "doc_id", F.col("overlap.n_words").alias("n_words"),
+        decontamination.hit_words().alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The credentials in every document: counts of the fixed patterns, and all places."""
+    found = table(spark, source_dir, "documents").select(
+        "doc_id", secret_scan.secrets_column("text").alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+
+    def places(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["kind"] != secret_scan.NAMED)
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(places(base), 256).alias("base_sha256"),
+                        places("found").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document; fold 1 of 3 is held out from training."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    model = toxicity.train(labelled_sample(docs, labels.filter(fold(3) != 1), "toxic"))
+    return (docs.select("doc_id", (fold(3) == 1).alias("held_out"),
+                        toxicity.toxicity_column(spark, model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")))
