@@ -121,7 +121,7 @@ def train(sample: pd.DataFrame, epochs: int = 4, run_words: int = 60, runs_per_t
     labels = sample["label"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     texts = sample["text"].tolist()
 
-    words = Words(texts, letters_only=True)
+    words = Words(texts)
     counts = np.zeros((LEXICON, k))
     np.add.at(counts, (words.hashes() % LEXICON, labels[words.docs]), 1)
     shares = (counts + 0.1) / (counts.sum(axis=0) + 0.1 * LEXICON)
@@ -140,7 +140,7 @@ def train(sample: pd.DataFrame, epochs: int = 4, run_words: int = 60, runs_per_t
                 tokens = texts[i].split()
                 start = random.integers(0, max(1, len(tokens) - run_words))
                 runs.append(" ".join(tokens[start:start + random.integers(1, run_words + 1)]))
-            words = Words(runs, letters_only=True)
+            words = Words(runs)
             if not len(words):
                 continue
             wanted = np.eye(k)[labels[chosen][words.docs]]
@@ -171,7 +171,7 @@ def train(sample: pd.DataFrame, epochs: int = 4, run_words: int = 60, runs_per_t
 def identify(model: LanguageModel, texts: list[str]) -> np.ndarray:
     """For each text the number of its language (-1: undetermined) and that language's share."""
     result = np.tile([-1.0, 0.0], (len(texts), 1))
-    words = Words(texts, letters_only=True)
+    words = Words(texts)
     if not len(words) or not model.languages:
         return result
     first = np.diff(words.docs, prepend=-1) > 0

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.text import Words, by_slices
+from lakeshore.llm.text import Words, by_slices, printed
 
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
@@ -33,7 +33,7 @@ VECTOR_PULL = 10.0
 
 def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words, word pairs and n-grams, and the number of each one's text."""
-    words = Words(texts, letters_only=False)
+    words = Words(texts, printed)
     if not len(words):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = words.hashes()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontamination, exact_dedup, language_id, quality, secret_scan, sharding, toxicity
+from lakeshore.llm import (decontamination, exact_dedup, language_id, near_dedup, packing, quality, secret_scan,
+                           sharding, span_dedup, toxicity)
 from lakeshore.llm.sample import labelled_sample
 
 
@@ -94,3 +95,22 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return (docs.select("doc_id", (fold(3) == 1).alias("held_out"),
                         toxicity.toxicity_column(spark, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the document that stands for its class of near copies."""
+    classes = near_dedup.near_duplicate_classes(table(spark, source_dir, "documents"))
+    leaders = near_dedup.class_leaders(classes)
+    return classes.join(leaders, "class").select(
+        F.col("id").alias("doc_id"), F.col("keep.id").alias("class_id"), "class_size",
+        F.col("id").eqNullSafe(F.col("keep.id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document already has."""
+    return span_dedup.drop_repeated_spans(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in padded batches of a fixed token budget."""
+    return packing.pack(table(spark, source_dir, "documents"))

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.numbering import number_rows
 from lakeshore.session import materialize
 
 #: Hexadecimal digits a round resolves: 16 ** 3 candidate boundaries per splitter.
@@ -92,18 +93,7 @@ def histogram_sort(rows: DataFrame, key: str, size: str, shards: int = 16,
     splitters = byte_splitters(sizes, "key", "bytes", shards, tolerance)
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     runs = max(1, -(-total // (shards * run_bytes)))
-
-    def placed(df: DataFrame, column: str) -> DataFrame:
-        # array_position-like count of the splitters at or below the key
-        shard = F.size(F.filter(F.array(*map(F.lit, splitters)), lambda s: s <= F.col(column)))
-        return df.withColumns({"shard": shard if splitters else F.lit(0),
-                               "_run": F.pmod(F.xxhash64(column, F.lit("run")), F.lit(runs))})
-
-    earlier = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (placed(sizes, "key").groupBy("shard", "_run").agg(F.count(F.lit(1)).alias("n"))
-               .select("shard", "_run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset")))
-    order = Window.partitionBy("shard", "_run").orderBy(key)
-    return (placed(rows, key).withColumn("_rank", F.row_number().over(order))
-            .join(offsets, ["shard", "_run"])
-            .withColumn("slot", (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
-            .drop("_run", "_offset", "_rank"))
+    # A row's shard is the number of splitters at or below its key.
+    shard = (F.size(F.filter(F.array(*map(F.lit, splitters)), lambda s: s <= F.col(key)))
+             if splitters else F.lit(0))
+    return number_rows(rows.withColumn("shard", shard), "shard", [key], "slot", runs)

@@ -19,20 +19,30 @@ SPACE = 32
 
 
 @cache
-def _letters() -> np.ndarray:
-    """For each code point its lower-case letter, or 0 where it is no letter."""
+def _lower_case(belongs: Callable[[str], bool]) -> np.ndarray:
+    """For each code point its lower case, or 0 where it does not belong to a word."""
     table = np.zeros(sys.maxunicode + 1, np.uint32)
     for code in range(sys.maxunicode + 1):
         char = chr(code)
-        if char.isalpha():
+        if belongs(char):
             lower = char.lower()
             table[code] = ord(lower) if len(lower) == 1 else code
     return table
 
 
+def letters() -> np.ndarray:
+    """Words are runs of letters, in lower case."""
+    return _lower_case(str.isalpha)
+
+
+def letters_and_digits() -> np.ndarray:
+    """Words are runs of letters and digits, in lower case."""
+    return _lower_case(str.isalnum)
+
+
 @cache
-def _printed() -> np.ndarray:
-    """For each code point itself, or 0 where it is white space."""
+def printed() -> np.ndarray:
+    """Words are cut at white space only and stay as they are."""
     table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     table[[code for code in range(sys.maxunicode + 1) if chr(code).isspace()]] = 0
     return table
@@ -43,13 +53,14 @@ class Words:
 
     ``chars`` holds every word followed by one space, after a leading space.  Word ``i`` owns the
     characters from ``starts[i]`` (the space before it) up to ``ends[i]`` (the space after it), so
-    n-grams see where words begin and end.  ``docs[i]`` is the number of its text.
+    n-grams see where words begin and end.  ``docs[i]`` is the number of its text.  ``alphabet`` says
+    which characters form words.
     """
 
-    def __init__(self, texts: list[str], letters_only: bool):
+    def __init__(self, texts: list[str], alphabet: Callable[[], np.ndarray] = letters):
         joined = "\n".join(texts) + "\n"
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = (_letters() if letters_only else _printed())[codes]
+        codes = alphabet()[codes]
         inside = codes != 0
         keep = inside.copy()
         keep[1:] |= inside[:-1]  # the first character after a word becomes its space
@@ -114,8 +125,9 @@ def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def by_slices(texts: list[str | None], score: Callable[[list[str]], np.ndarray]) -> np.ndarray:
+def by_slices(texts: list[str | None], score: Callable[[list[str]], np.ndarray],
+              limit: int = SLICE_CHARS) -> np.ndarray:
     """Apply ``score`` to runs of texts of bounded size; NULL counts as empty."""
     texts = [t or "" for t in texts]
-    parts = [score(texts[s]) for s in slices(texts)]
+    parts = [score(texts[s]) for s in slices(texts, limit)]
     return np.concatenate(parts) if parts else np.zeros(0)

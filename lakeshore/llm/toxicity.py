@@ -148,7 +148,7 @@ class ToxicityModel:
     def score(self, texts: list[str]) -> np.ndarray:
         """The score of each text's worst window."""
         scores = np.zeros(len(texts))
-        words = Words(texts, letters_only=True)
+        words = Words(texts)
         if len(words) and self.weights:
             places, owner = windows(words.docs)
             odds = read_windows(self.weights, word_inputs(self.weights, words), places)[0]
@@ -178,7 +178,7 @@ def train(sample: pd.DataFrame, steps: int = 500, warm_up: int = 150, batch_wind
         chosen = np.concatenate([random.choice(rows, batch_windows // 2) for rows in of_label])
         texts = [parts[i][worst[i] if worst and (labels[i] or random.random() < 0.7)
                           else random.integers(len(parts[i]))] for i in chosen]
-        words = Words(texts, letters_only=True)
+        words = Words(texts)
         if not len(words):
             continue
         places, owner = windows(words.docs)

@@ -4,14 +4,14 @@ from lakeshore.llm.text import Words, by_slices
 
 
 def test_words_know_their_text_and_borders():
-    words = Words(["Ab, cd", "", "Éf 12 ß"], letters_only=True)
+    words = Words(["Ab, cd", "", "Éf 12 ß"])
     spelled = ["".join(map(chr, words.chars[s + 1:e])) for s, e in zip(words.starts, words.ends)]
     assert spelled == ["ab", "cd", "éf", "ß"]
     assert words.docs.tolist() == [0, 0, 2, 2]
 
 
 def test_equal_words_have_equal_hashes_and_ngrams():
-    words = Words(["one two", "two one one"], letters_only=True)
+    words = Words(["one two", "two one one"])
     one, two = words.hashes()[[0, 1]]
     assert words.hashes().tolist() == [one, two, two, one, one]
     for found in words.ngrams((2, 4), 1000):

@@ -14,7 +14,7 @@ SAMPLE = pd.DataFrame({"text": ["the river runs past the old mill and the town "
 def test_gradient_matches_differences():
     random = np.random.default_rng(1)
     weights = {name: random.normal(0, 0.5, value.shape) for name, value in toxicity.initial_weights(1).items()}
-    words = Words(["ab cd ef gh", "xy ab", "q w e r t y"], letters_only=True)
+    words = Words(["ab cd ef gh", "xy ab", "q w e r t y"])
     places, wanted = toxicity.windows(words.docs)[0], np.array([1, 0, 1])
 
     def loss():
