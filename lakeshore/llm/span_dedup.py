@@ -31,8 +31,8 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\n][.!?\s]*")
 WORD = re.compile(r"\w+")
 
 
-def sentence_runs(text: str | None) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and 128-bit hash of every run of sentences."""
+def sentence_runs(text: str | None) -> Iterator[tuple[int, int, int]]:
+    """Start, end and 64-bit hash of every run of sentences."""
     places, words, hashes = [], [], []
     for match in SENTENCE.finditer(text or ""):
         if found := WORD.findall(match[0].lower()):
@@ -60,11 +60,12 @@ def sentence_runs(text: str | None) -> Iterator[tuple[int, int, bytes]]:
         if enough(first, last + 1, total):
             runs.add((first, last + 1))
     for first, end in runs:
-        yield places[first][0], places[end - 1][1], xxhash.xxh3_128_digest(b"".join(hashes[first:end]))
+        hashed = xxhash.xxh3_64_intdigest(b"".join(hashes[first:end]))
+        yield places[first][0], places[end - 1][1], hashed - (1 << 63)
 
 
 def runs_column(text: str) -> Column:
-    @F.pandas_udf("array<struct<start: int, end: int, hash: binary>>")
+    @F.pandas_udf("array<struct<start: int, end: int, hash: bigint>>")
     def runs(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"start": a, "end": b, "hash": h} for a, b, h in sentence_runs(text)]
                           for text in texts], dtype=object)
