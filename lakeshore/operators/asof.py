@@ -27,13 +27,14 @@ def asof_lookup(events: DataFrame, event_key: str, event_ts: str,
     pts = (points.filter(F.col(value).isNotNull() & F.col(point_key).isNotNull() & F.col(point_ts).isNotNull())
            .groupBy(point_key, point_ts).agg(F.max(value).alias("_value")))
     intervals = next_timestamp(pts, [point_key], point_ts, "_until")
-    # Months an interval covers; an open interval runs to the last event month.
-    last_event = events.select(F.max(event_ts)).scalar()
+    # Months an interval covers.  Later events look up the last month of any point, in which
+    # every open interval is still in force.
+    last_month = F.trunc(pts.select(F.max(point_ts)).scalar(), "month")
     months = intervals.withColumn("_month", F.explode(F.sequence(
         F.trunc(F.col(point_ts), "month"),
-        F.trunc(F.coalesce(F.col("_until"), F.greatest(F.col(point_ts), last_event)), "month"),
+        F.coalesce(F.trunc("_until", "month"), last_month),
         F.expr("INTERVAL 1 MONTH"))))
-    ev = events.withColumn("_month", F.trunc(F.col(event_ts), "month"))
+    ev = events.withColumn("_month", F.least(F.trunc(F.col(event_ts), "month"), last_month))
     right = months.select(F.col(point_key).alias("_pk"), F.col(point_ts).alias("_pts"),
                           "_until", F.col("_month").alias("_pm"), "_value")
     cond = ((ev[event_key] == F.col("_pk")) & (ev["_month"] == F.col("_pm"))

@@ -15,11 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Sources up to this many rows (some 40 MB of order rows) are merged by
-#: broadcasting them; larger ones by a shuffled full outer join.  The row count
-#: is measured before choosing.
-BROADCAST_SOURCE_ROWS = 250_000
-
+from lakeshore.session import materialize
 
 class MergeConflictError(ValueError):
     """Several source rows match the same target row."""
@@ -94,55 +90,28 @@ def check_unique_matches(target: DataFrame, source: DataFrame, keys: list[str])
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
-                 check: bool = True, broadcast_rows: int = BROADCAST_SOURCE_ROWS) -> DataFrame:
+                 check: bool = True) -> DataFrame:
     """MERGE: matched target rows are replaced whole by their source row, other
     source rows are inserted, and unmatched target rows stay.
 
     ``source`` must have the target's columns.  A NULL in the source overwrites
     the target value, NULL keys never match, every repeated target row is
     replaced, and repeated new keys are all inserted.
+
+    The source is computed once.  Both joins are plain equi-joins, so adaptive
+    execution broadcasts a side that measures small and splits a key that a
+    large share of the target rows has.
     """
     cols = target.columns
-    source = source.select(*cols)
+    source = materialize(source.select(*cols))
     if check:
         check_unique_matches(target, source, keys)
-    n_source = source.count()
-    if n_source <= broadcast_rows:
-        return _merge_broadcast(target, source, keys, cols)
-    return _merge_shuffled(target, source, keys, cols)
+    old, new = _renamed(target, cols, "_t"), _renamed(source, cols, "_s").withColumn("_matched", F.lit(True))
+    same_key = [F.col(f"_t{cols.index(k)}") == F.col(f"_s{cols.index(k)}") for k in keys]
+    kept = old.join(new, same_key, "left").select(
+        *[F.when(F.col("_matched"), F.col(f"_s{i}")).otherwise(F.col(f"_t{i}")).alias(c) for i, c in enumerate(cols)])
+    return kept.unionByName(source.join(target.select(*keys), keys, "left_anti").select(*cols))
 
 
 def _renamed(df: DataFrame, cols: list[str], tag: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{tag}{i}") for i, c in enumerate(cols)])
-
-
-def _merge_shuffled(target, source, keys, cols):
-    # One full outer join with a presence flag on the source side: matched rows
-    # take the source row, unmatched rows keep whichever side they came from.
-    t = _renamed(target, cols, "_t")
-    s = _renamed(source, cols, "_s").withColumn("_in_s", F.lit(True))
-    idx = {c: i for i, c in enumerate(cols)}
-    cond = [F.col(f"_t{idx[k]}") == F.col(f"_s{idx[k]}") for k in keys]
-    joined = t.join(s, cond, "full_outer")
-    take_s = F.coalesce(F.col("_in_s"), F.lit(False))
-    return joined.select(*[F.when(take_s, F.col(f"_s{i}")).otherwise(F.col(f"_t{i}")).alias(c)
-                           for i, c in enumerate(cols)])
-
-
-def _merge_broadcast(target, source, keys, cols):
-    # The source is measured small: the target is never shuffled.  Target rows
-    # look up their replacement in the broadcast source; inserted rows are the
-    # source rows whose key no target row has.
-    idx = {c: i for i, c in enumerate(cols)}
-    s = F.broadcast(_renamed(source, cols, "_s").withColumn("_in_s", F.lit(True)))
-    t = _renamed(target, cols, "_t")
-    cond = [F.col(f"_t{idx[k]}") == F.col(f"_s{idx[k]}") for k in keys]
-    kept = t.join(s, cond, "left_outer").select(
-        *[F.when(F.coalesce(F.col("_in_s"), F.lit(False)), F.col(f"_s{i}")).otherwise(F.col(f"_t{i}")).alias(c)
-          for i, c in enumerate(cols)])
-    matched_keys = (target.select(*keys)
-                    .join(F.broadcast(source.select(*keys).distinct()), keys, "left_semi")
-                    .distinct())
-    # matched_keys is bounded by the source's key count, so broadcasting it is safe.
-    inserted = source.join(F.broadcast(matched_keys), keys, "left_anti")
-    return kept.unionByName(inserted)

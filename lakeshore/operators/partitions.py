@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.changes import BROADCAST_SOURCE_ROWS, merge_upsert
+from lakeshore.operators.changes import merge_upsert
+from lakeshore.session import materialize
 from lakeshore.store.lakehouse import Lakehouse
 
 
@@ -36,15 +37,15 @@ def rewrite_partitions(lake: Lakehouse, layer: str, name: str, changes: DataFram
     replacement or an inserted row (so a row that changes month touches both
     months).  Only those partitions are read, merged, staged and written back
     with dynamic partition overwrite; every other partition keeps its files.
-    A touched partition left without rows is dropped from the table.
+    A touched partition left without rows is overwritten with nothing, so that a
+    later session does not find its old files, and dropped from the table.
     Returns the touched partition values.
     """
     spark = lake.spark
     table = lake.table(layer, name)
     cols = table.columns
-    changes = changes.select(*cols)
-    old_parts = (table.join(F.broadcast(changes.select(*keys).distinct()), keys, "left_semi")
-                 if changes.count() <= BROADCAST_SOURCE_ROWS else table.join(changes.select(*keys), keys, "left_semi"))
+    changes = materialize(changes.select(*cols))
+    old_parts = table.join(changes.select(*keys), keys, "left_semi")
     touched_df = old_parts.select(*partition_cols).union(changes.select(*partition_cols)).distinct()
     # One row per partition value: bounded by the table's partition count.
     touched = [tuple(r) for r in touched_df.collect()]
@@ -61,6 +62,9 @@ def rewrite_partitions(lake: Lakehouse, layer: str, name: str, changes: DataFram
     for part in touched:
         if part not in present:
             spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(partition_cols, part))
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in table.schema
+                                if f.name not in partition_cols)
+            spark.sql(f"INSERT OVERWRITE {lake.qualified(layer, name)} PARTITION ({spec}) SELECT {nothing} WHERE false")
             spark.sql(f"ALTER TABLE {lake.qualified(layer, name)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.refreshTable(lake.qualified(layer, name))
     return touched

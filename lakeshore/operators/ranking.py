@@ -37,6 +37,7 @@ def rank_desc(df: DataFrame, value: str, rank_col: str = "rank",
     Equal values share a rank and leave a gap (30, 30, 10 rank 1, 1, 3).  NULL
     values rank after every non-NULL value and share one rank.
     """
+    df = materialize(df)  # ranked by its values, then joined to the ranks
     # One row per distinct value, read by four later steps: computed once.
     counts = materialize(df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     bounds = sorted(set(counts.approxQuantile(value, [i / buckets for i in range(1, buckets)], 0.001)))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: list[str], column: str, out: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count per group (relative standard deviation ``rsd``).
+                    log_entries: int = 14) -> DataFrame:
+    """Distinct count per group by a theta sketch of 2 ** ``log_entries`` hashes.
 
-    Each group's sketch is a fixed few kilobytes and merges map-side, so the
-    shuffle carries sketches, not values.  At 1% deviation an estimate is off
-    by 5% only at five standard deviations, and small counts are exact.
+    A sketch merges map-side, so the shuffle carries sketches, not values.  Up
+    to its number of entries the count is exact; beyond, the relative standard
+    deviation is about 0.8% at 14.
     """
-    return df.groupBy(*group).agg(F.approx_count_distinct(column, rsd).alias(out))
+    return df.groupBy(*group).agg(F.theta_sketch_estimate(F.theta_sketch_agg(column, log_entries)).alias(out))
 
 
 def approx_percentiles(df: DataFrame, group: list[str], column: str,

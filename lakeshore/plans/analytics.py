@@ -16,6 +16,7 @@ from lakeshore.plans.gold import SilverInputs, daily_sales
 from lakeshore.plans.silver import valid_orders
 from lakeshore.session import materialize
 from lakeshore.sources.extracts import Extracts
+from lakeshore.store.lakehouse import Lakehouse
 
 MONTH = ["order_year", "order_month"]
 ORDER_STATUSES = ["Completed", "Pending", "Cancelled", "Shipped", "Returned"]
@@ -236,14 +237,12 @@ def sales_rollup_category_month(orders: DataFrame, products: DataFrame) -> DataF
 
 
 def gold_silver_reconciliation(daily: DataFrame, orders: DataFrame) -> DataFrame:
-    gold = daily.agg(F.sum("daily_revenue").alias("rev"), F.sum("total_orders").cast("double").alias("n"))
-    silver = orders.agg(F.sum("total_amount").alias("rev"), F.count(F.lit(1)).cast("double").alias("n"))
-    g, s = gold.alias("g"), silver.alias("s")
-    gv = [g.select(F.lit("revenue").alias("metric"), F.col("rev").alias("gold_value")),
-          g.select(F.lit("orders").alias("metric"), F.col("n").alias("gold_value"))]
-    sv = [s.select(F.lit("revenue").alias("metric"), F.col("rev").alias("silver_value")),
-          s.select(F.lit("orders").alias("metric"), F.col("n").alias("silver_value"))]
-    both = gv[0].unionByName(gv[1]).join(sv[0].unionByName(sv[1]), "metric")
+    """Totals of the stored gold table against silver orders; each side is read once."""
+    def totals(df: DataFrame, revenue: str, count, value: str) -> DataFrame:
+        return (df.agg(F.sum(revenue).alias("revenue"), count.cast("double").alias("orders"))
+                .unpivot([], ["revenue", "orders"], "metric", value))
+    both = (totals(daily, "daily_revenue", F.sum("total_orders"), "gold_value")
+            .join(totals(orders, "total_amount", F.count(F.lit(1)), "silver_value"), "metric"))
     a, b = F.col("gold_value"), F.col("silver_value")
     matches = F.when(a.isNull() & b.isNull(), True).otherwise(
         F.coalesce(F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)), F.lit(False)))
@@ -345,7 +344,9 @@ def sales_rollup_category_month_job(spark: SparkSession, source_dir: str) -> Dat
 
 def gold_silver_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _orders(spark, source_dir)
-    return gold_silver_reconciliation(daily_sales(orders), orders)
+    lake = Lakehouse.fresh(spark)
+    lake.overwrite("gold", "daily_sales", daily_sales(orders))
+    return gold_silver_reconciliation(lake.table("gold", "daily_sales"), orders)
 
 
 # DuckDB statements of the same results, over views named like the extracts.

@@ -53,6 +53,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and bytes of every data file below ``folder``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), status.getLen()))
+    return found
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CUSTOMERS_SCHEMA = T.StructType([
@@ -87,12 +88,36 @@ def extract_path(folder: str, dataset: Dataset, fmt: str = "parquet") -> str:
 
 def read_extract(spark: SparkSession, folder: str, dataset: Dataset,
                  fmt: str = "parquet") -> DataFrame:
-    """Read one extract whole with its declared schema."""
-    path = extract_path(folder, dataset, fmt)
+    """Read one extract whole with its declared schema.
+
+    CSV columns are found by their header, in any order; a column the file lacks and a value that
+    does not fit its type are NULL (see :func:`unreadable_values`).
+    """
     if fmt == "csv":
-        return (spark.read.schema(dataset.schema).option("header", True)
-                .option("mode", "PERMISSIVE").csv(path))
-    return spark.read.schema(dataset.schema).parquet(path)
+        return typed(read_source(spark, folder, dataset, fmt), dataset.schema)
+    return spark.read.schema(dataset.schema).parquet(extract_path(folder, dataset, fmt))
+
+
+def read_source(spark: SparkSession, folder: str, dataset: Dataset, fmt: str = "parquet") -> DataFrame:
+    """The extract with the columns it really has; those of a CSV file as text."""
+    path = extract_path(folder, dataset, fmt)
+    return spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+
+
+def typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns in the order and types of ``schema``."""
+    return rows.select(*[
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema])
+
+
+def unreadable_values(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The text rows with a value that does not fit its type, with ``unreadable``: column to text."""
+    found = [F.when(F.col(f"`{f.name}`").isNotNull() & F.col(f"`{f.name}`").try_cast(f.dataType).isNull(),
+                    F.struct(F.lit(f.name).alias("key"), F.col(f"`{f.name}`").alias("value")))
+             for f in schema if f.name in rows.columns]
+    return (rows.withColumn("unreadable", F.map_from_entries(F.array_compact(F.array(*found))))
+            .filter(F.size("unreadable") > 0))
 
 
 class Extracts:
@@ -106,6 +131,9 @@ class Extracts:
     def read(self, dataset: Dataset) -> DataFrame:
         return read_extract(self.spark, self.folder, dataset, self.fmt)
 
+    def source(self, dataset: Dataset) -> DataFrame:
+        return read_source(self.spark, self.folder, dataset, self.fmt)
+
     def path(self, dataset: Dataset) -> str:
         return extract_path(self.folder, dataset, self.fmt)
 

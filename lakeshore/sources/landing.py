@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lakeshore.session import path_exists
 from lakeshore.sources.extracts import Dataset, Extracts
@@ -17,7 +18,7 @@ class MissingExtractError(FileNotFoundError):
 def extract_available(src: Extracts, dataset: Dataset) -> bool:
     """True when the extract exists and holds at least one row.
 
-    A zero-byte or header-only file is not available; reading stops at the
+    A damaged, zero-byte or header-only file is not available; reading stops at the
     first row.
     """
     path = src.path(dataset)
@@ -25,7 +26,7 @@ def extract_available(src: Extracts, dataset: Dataset) -> bool:
         return False
     try:
         return not src.read(dataset).isEmpty()
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):
         return False
 
 
@@ -53,7 +54,7 @@ def landing_report(src: Extracts, datasets: tuple[Dataset, ...]) -> DataFrame:
         df = src.read(d)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(d.name).alias("dataset"), "row_count",
-            F.lit(len(df.columns)).cast("bigint").alias("column_count"),
+            F.lit(len(src.source(d).columns)).cast("bigint").alias("column_count"),
             F.lit("SUCCESS").alias("status")))
     out = parts[0]
     for p in parts[1:]:

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.session import shared_dir
+from lakeshore.session import path_exists, shared_dir
 
 LAYERS = ("landing", "bronze", "silver", "gold", "audit", "quarantine", "sandbox")
 
@@ -72,7 +72,11 @@ class Lakehouse:
         return int(obs.get["rows"])
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
+        """Add rows to a table; a table stored by an earlier session is registered first."""
         self.ensure_layer(layer)
+        if not self.exists(layer, name) and path_exists(self.spark, self.path(layer, name)):
+            self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} "
+                           f"USING parquet LOCATION '{self.path(layer, name)}'")
         if self.exists(layer, name):
             df.write.mode("append").format("parquet").insertInto(self.qualified(layer, name))
         else:
@@ -157,7 +161,7 @@ class AuditLog:
                status: str = "SUCCESS") -> None:
         """Append one audit row right after the stage's write succeeded."""
         with self._lock:  # appends to one table are serialised
-            ts = datetime.now(timezone.utc).replace(tzinfo=None)
+            ts = datetime.now(timezone.utc)
             row = (pipeline_name, dataset_name, int(row_count), status, ts)
             df = self.lake.spark.createDataFrame([row], AUDIT_DDL)
             self.lake.append(*AUDIT_TABLE, df)

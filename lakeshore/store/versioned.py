@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.operators.changes import ColumnExistsError, latest_per_key, merge_upsert
-from lakeshore.session import path_exists
+from lakeshore.session import data_files, path_exists
 from lakeshore.store.lakehouse import Lakehouse
 
 HISTORY_DDL = ("version BIGINT, operation STRING, row_count BIGINT, committed_at TIMESTAMP, "
@@ -90,7 +90,7 @@ class VersionedTable:
 
     def _commit(self, rows: list[tuple]) -> None:
         entries = self._entries()
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now(timezone.utc)
         data = [(v, op, n, now, kind, parent, detail) for v, op, n, kind, parent, detail in rows]
         self.spark.createDataFrame(data, HISTORY_DDL).coalesce(1).write.mode("append").parquet(self.history_path)
         names = ["version", "operation", "row_count", "committed_at", "kind", "parent_version", "detail"]
@@ -123,7 +123,7 @@ class VersionedTable:
         return version
 
     def apply_change_sets(self, changes: DataFrame, sequence_col: str, operation: str = "MERGE",
-                          count_rows: bool = True) -> list[int]:
+                          count_rows: bool = True, source: str | None = None) -> list[int]:
         """Commit one upsert version per distinct ``sequence_col`` value, in order.
 
         ``changes`` holds the table's columns plus ``sequence_col`` and at most
@@ -132,6 +132,8 @@ class VersionedTable:
         applied and applies none twice.  All pending sets are written by one
         job into one file group, sorted by version.
 
+        ``source`` names the feed when several number their sets alike.
+
         ``count_rows`` records each version's row count in the history, which
         reads the keys of the base and of all its change sets; a stream that
         commits a version per micro-batch turns it off and records NULL.
@@ -141,14 +143,14 @@ class VersionedTable:
         entries = self._entries()
         if not entries:
             raise ValueError("write a first snapshot before applying changes")
+        label = f"{source}:{{}}".format if source else str
         done = {e["detail"] for e in entries.values() if e["kind"] == "changes"}
         last = max(entries)
-        base = last if entries[last]["kind"] == "snapshot" else entries[last]["parent_version"]
-        if entries[base]["kind"] != "snapshot":
-            raise ValueError("change sets apply on a snapshot")
+        # Sets in a row share one base; an added column starts a new base.
+        base = entries[last]["parent_version"] if entries[last]["kind"] == "changes" else last
         # The sequence values are bounded by the number of batches (days), not rows.
         pending = sorted(r[0] for r in changes.select(sequence_col).distinct().collect()
-                         if str(r[0]) not in done)
+                         if label(r[0]) not in done)
         if not pending:
             return []
         numbers = {seq: last + 1 + i for i, seq in enumerate(pending)}
@@ -161,7 +163,7 @@ class VersionedTable:
         staged.sortWithinPartitions("version").write.mode("overwrite").parquet(group)
         counts = (self._change_row_counts(base, last + len(pending), entries[base]["row_count"])
                   if count_rows else {})
-        self._commit([(numbers[seq], operation, counts.get(numbers[seq]), "changes", base, str(seq))
+        self._commit([(numbers[seq], operation, counts.get(numbers[seq]), "changes", base, label(seq))
                       for seq in pending])
         return [numbers[s] for s in pending]
 
@@ -183,7 +185,7 @@ class VersionedTable:
         return out
 
     def _changes_between(self, after: int, upto: int) -> DataFrame:
-        return (self.spark.read.parquet(self.changes_path)
+        return (self.spark.read.option("mergeSchema", True).parquet(self.changes_path)
                 .filter((F.col("version") > after) & (F.col("version") <= upto)))
 
     def _next_version(self) -> int:
@@ -227,15 +229,20 @@ class VersionedTable:
         latest = latest_per_key(changes, self.keys, ["version"]).drop("version")
         return merge_upsert(base, latest, self.keys, check=False)
 
-    def change_sets_since_snapshot(self) -> int:
-        """How many change versions a read of the latest version merges."""
+    def changed_share(self) -> float:
+        """Bytes of the change files since the last snapshot, as a share of that snapshot."""
+        snapshot = max(v for v, e in self._entries().items() if e["kind"] == "snapshot")
+        changed = sum(size for group in self._change_groups(snapshot) for _, size in data_files(self.spark, group))
+        stored = sum(size for _, size in data_files(self.spark, self.version_path(snapshot)))
+        return changed / max(1, stored)
+
+    def _change_groups(self, after: int, upto: int | None = None) -> list[str]:
+        """Folders of the change sets committed after one version, up to another."""
         entries = self._entries()
-        v = max(entries)
-        n = 0
-        while entries[v]["kind"] != "snapshot":
-            n += entries[v]["kind"] == "changes"
-            v = v - 1 if entries[v]["kind"] == "changes" else entries[v]["parent_version"]
-        return n
+        upto = max(entries) if upto is None else upto
+        found = [f"{self.changes_path}/group={v:010d}" for v, e in sorted(entries.items())
+                 if after < v <= upto and e["kind"] == "changes"]
+        return [path for path in found if path_exists(self.spark, path)]
 
     def compact(self) -> int:
         """Materialise the latest version as a snapshot (operation OPTIMIZE).
@@ -249,27 +256,20 @@ class VersionedTable:
         entry = entries[version]
         if entry["kind"] == "snapshot":
             return [self.version_path(version)]
+        below = self._data_paths(entry["parent_version"], entries)
         if entry["kind"] == "columns":
-            return self._data_paths(entry["parent_version"], entries)
-        return self._data_paths(entry["parent_version"], entries) + [self.changes_path]
+            return below
+        return below + self._change_groups(entry["parent_version"], version)
 
     def detail(self) -> DataFrame:
         """Storage details of the latest version: format, location, files, bytes.
 
-        Counts the files a read of that version touches (its snapshot, plus
-        the change-set files for a change version).
+        Lists the files a read of that version touches: its snapshot, and the
+        change sets merged on it.
         """
         entries = self._entries()
         latest = max(entries)
-        parts = [self.spark.read.parquet(p).select(F.col("_metadata.file_path").alias("path"),
-                                                   F.col("_metadata.file_size").alias("size"))
-                 for p in self._data_paths(latest, entries)]
-        files = parts[0]
-        for p in parts[1:]:
-            files = files.unionByName(p)
-        return files.distinct().agg(
-            F.lit("parquet").alias("format"),
-            F.lit(self.base).alias("location"),
-            F.lit(latest).cast("bigint").alias("version"),
-            F.count(F.lit(1)).alias("num_files"),
-            F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("size_in_bytes"))
+        sizes = [size for path in self._data_paths(latest, entries) for _, size in data_files(self.spark, path)]
+        return self.spark.createDataFrame(
+            [("parquet", self.base, latest, len(sizes), sum(sizes))],
+            "format STRING, location STRING, version BIGINT, num_files BIGINT, size_in_bytes BIGINT")

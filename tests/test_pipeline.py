@@ -114,3 +114,7 @@ def test_rewrite_touches_only_changed_months(spark):
     assert {p: m for p, m in _files(root).items() if "order_month=3" in p} == march_before
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.qualified('silver', 'orders')}").collect()]
     assert "order_year=2024/order_month=1" not in parts
+    later = Lakehouse(spark, lake.root, f"later_{lake.prefix}")
+    later.attach()
+    assert {r["order_id"] for r in later.table("silver", "orders").collect()} == set("ABCD")
+    assert later.table("silver", "orders").count() == 4

@@ -146,11 +146,10 @@ def test_update_and_delete_leave_null_status(spark):
     assert dict(kept.collect()) == {"A": "Completed", "B": None, "D": "pending"}
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_merge_upsert_semantics(spark, broadcast_rows):
+def test_merge_upsert_semantics(spark):
     target = spark.createDataFrame([("K1", 1.0), ("K1", 1.0), ("K2", 2.0), (None, 3.0)], "k STRING, v DOUBLE")
     source = spark.createDataFrame([("K1", None), ("K9", 9.0), ("K9", 9.5), (None, 7.0)], "k STRING, v DOUBLE")
-    out = sorted(merge_upsert(target, source, ["k"], broadcast_rows=broadcast_rows).collect(),
+    out = sorted(merge_upsert(target, source, ["k"]).collect(),
                  key=lambda r: (str(r[0]), str(r[1])))
     assert [tuple(r) for r in out] == [
         ("K1", None), ("K1", None), ("K2", 2.0), ("K9", 9.0), ("K9", 9.5), (None, 3.0), (None, 7.0)]

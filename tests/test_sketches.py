@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from lakeshore.operators.sketches import approx_distinct
 from lakeshore.plans import analytics
 from lakeshore.plans.silver import valid_orders
 from lakeshore.sources.extracts import Extracts
@@ -41,3 +42,8 @@ def test_heavy_hitters_exact_set(spark, sf_mid):
     assert must <= set(got)
     assert all(counts[c] >= 0.009 * n and abs(got[c] - counts[c]) <= 0.001 * n for c in got)
     assert "C000000001" in got
+
+
+def test_small_distinct_counts_are_exact(spark):
+    rows = spark.range(180_000).selectExpr("id % 20000 AS g", "concat('C', id) AS c")
+    assert approx_distinct(rows, ["g"], "c", "n").filter("n != 9").count() == 0

@@ -1,10 +1,14 @@
 """Lakehouse tables, views, appends and the small table utilities."""
 
+import time
+
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.__main__ import main
 from lakeshore.operators.profile import cached_count, repartition_table, table_preview
 from lakeshore.store.lakehouse import AuditLog, Lakehouse
+from lakeshore.store.versioned import VersionedTable
 
 
 def test_overwrite_append_view_and_listing(spark):
@@ -46,3 +50,37 @@ def test_command_line_pipeline(spark, sf_small, capsys):
     main(["pipeline", "--extracts", sf_small])
     out = capsys.readouterr().out
     assert "Gold Analytics" in out and "lakehouse:" in out
+
+
+def test_a_later_session_appends_to_stored_tables(spark, tmp_path):
+    """A second prefix stands for a session whose catalog does not know the tables."""
+    for prefix in ("first_", "second_"):
+        AuditLog(Lakehouse(spark, str(tmp_path), prefix)).record("Load", "orders", 1)
+    trail = AuditLog(Lakehouse(spark, str(tmp_path), "second_")).trail().collect()
+    assert len(trail) == 2
+    assert all(abs(r.load_timestamp.timestamp() - time.time()) < 600 for r in trail)
+
+
+def test_columns_and_change_sets_in_turn(spark, tmp_path):
+    table = VersionedTable(Lakehouse(spark, str(tmp_path), "turns_"), "silver", "t", keys=["k"])
+    table.write(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), "WRITE")
+    table.add_columns([("x", T.IntegerType())])
+    table.apply_change_sets(spark.createDataFrame([(2, "c", 5, 1)], "k INT, v STRING, x INT, seq INT"), "seq")
+    table.add_columns([("y", T.IntegerType())])
+    table.apply_change_sets(spark.createDataFrame([(3, "d", 6, 7, 2)], "k INT, v STRING, x INT, y INT, seq INT"), "seq")
+    versions = [sorted(tuple(r) for r in table.read(v).collect()) for v in range(5)]
+    assert versions == [[(1, "a"), (2, "b")], [(1, "a", None), (2, "b", None)], [(1, "a", None), (2, "c", 5)],
+                        [(1, "a", None, None), (2, "c", 5, None)],
+                        [(1, "a", None, None), (2, "c", 5, None), (3, "d", 6, 7)]]
+    assert [r.row_count for r in table.history().collect()] == [3, 2, 2, 2, 2]
+
+
+def test_detail_counts_only_files_that_are_read(spark, tmp_path):
+    table = VersionedTable(Lakehouse(spark, str(tmp_path), "files_"), "silver", "t", keys=["k"])
+    row = spark.createDataFrame([(1, "a")], "k INT, v STRING").coalesce(1)
+    table.write(row, "WRITE")
+    table.apply_change_sets(row.selectExpr("k", "'b' AS v", "1 AS seq"), "seq")
+    changed = table.detail().first().num_files
+    table.compact()
+    assert changed >= 2 and table.detail().first().num_files == len(
+        list((tmp_path / "silver/t/versions/0000000002").glob("part-*")))
