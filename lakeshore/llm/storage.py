@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeshore.session import shared_dir
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,3 +26,19 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(CLEANUP, before)
+
+
+@contextmanager
+def stored(table: DataFrame) -> Iterator[DataFrame]:
+    """``table`` as compressed columns in the shared folder, deleted at the end of the block.
+
+    For texts that many rounds read: a checkpoint would hold them uncompressed.
+    """
+    spark = table.sparkSession
+    folder = f"{shared_dir(spark)}/corpus_rounds/{uuid.uuid4().hex}"
+    table.write.option("compression", "zstd").parquet(folder)
+    try:
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
