@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshore.session import shared_dir
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 
 
 @contextmanager
@@ -28,6 +29,21 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(CLEANUP, before)
 
 
+@contextmanager
+def no_constraints(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark infers no filters from what it knows of a table's rows.
+
+    A checkpoint keeps such knowledge (``a != b``) under its column ids.  When a later round joins
+    the table with a union of itself, the ids may differ, and planning fails with "key not found".
+    """
+    before = spark.conf.get(CONSTRAINTS)
+    spark.conf.set(CONSTRAINTS, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(CONSTRAINTS, before)
+
+
 @contextmanager
 def stored(table: DataFrame) -> Iterator[DataFrame]:
     """``table`` as compressed columns in the shared folder, deleted at the end of the block.
