@@ -39,7 +39,9 @@ BLOCK_BYTES = 4 << 20
 
 
 def normal_words(text: str | None) -> list[str]:
-    return (text or "").encode("utf-8", "replace").translate(NORMAL).decode().split()
+    # Only the plain space separates: a no-break space is a word character like all non-ASCII ones.
+    spaced = (text or "").encode("utf-8", "replace").translate(NORMAL).decode()
+    return [word for word in spaced.split(" ") if word]
 
 
 @dataclass

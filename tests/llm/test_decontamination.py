@@ -33,6 +33,12 @@ def test_overlaps_match_a_search_for_every_window():
             assert {item for _, _, item in runs} == found
 
 
+def test_words_end_at_ascii_characters_only():
+    text = "Where\u00a0is THE\u3000quiet\u2003river,\u0085today?  \tyes\x1fno \u2028 end"
+    lower = re.sub("[A-Z]", lambda m: m[0].lower(), text)
+    assert normal_words(text) == re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+
 def test_blocks_odd_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame(
         [(1, "Where is the QUIET river, today?", 5), (2, None, 6), (3, "", 7), (4, "nothing here", 8),
