@@ -11,7 +11,7 @@ directions against the item, and counts if at least a window agrees.  Word numbe
 offsets of the original text.
 
 Defined results: a NULL text has no words; items without words match nothing; documents without
-words are clean.
+words are clean; the runs of an item without an id count like any other and have a NULL item.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def normal_words(text: str | None) -> list[str]:
 @dataclass
 class Benchmark:
     """The items of a benchmark and the automaton over their pieces (built once per process)."""
-    items: list[tuple[str, str]]  #: id and text
+    items: list[tuple[str | None, str]]  #: id and text
     window: int = 13
 
     def __getstate__(self) -> dict:
@@ -76,7 +76,7 @@ class Benchmark:
         automaton.make_automaton()
         return automaton
 
-    def overlaps(self, words: list[str]) -> list[tuple[int, int, str]]:
+    def overlaps(self, words: list[str]) -> list[tuple[int, int, str | None]]:
         """Maximal runs of document words that an item shares: first word, end, item id."""
         if self.automaton is None or not words:
             return []
@@ -97,14 +97,14 @@ class Benchmark:
                     right += 1
                 if left + length + right >= min(self.window, len(wanted)):
                     found.add((start - left, end + right, self.items[item][0]))
-        return sorted(found)
+        return sorted(found, key=lambda run: (run[0], run[1], run[2] or ""))
 
 
 def benchmark_blocks(items: DataFrame, id_col: str, text_col: str, window: int,
                      block_bytes: int) -> Iterator[Benchmark]:
     """The benchmark in blocks of bounded size, one at a time on the driver."""
     block, size = [], 0
-    rows = items.select(F.col(id_col).cast("string"), text_col).dropna().distinct()
+    rows = items.select(F.col(id_col).cast("string"), text_col).dropna(subset=[text_col]).distinct()
     for item_id, text in rows.toLocalIterator():
         if block and size + len(text) > block_bytes:
             yield Benchmark(block, window)

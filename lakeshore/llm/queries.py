@@ -63,7 +63,7 @@ def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document consists of test questions and answers, and of which."""
     found = decontamination.with_overlaps(table(spark, source_dir, "documents").select("doc_id", "text"),
                                           table(spark, source_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct("overlap.runs.item"))
+    items = F.array_sort(F.array_compact(F.array_distinct("overlap.runs.item")))
     return found.select(
         "doc_id", F.col("overlap.n_words").alias("n_words"),
         decontamination.hit_words().alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),

@@ -55,6 +55,17 @@ def test_blocks_odd_rows_and_clashing_columns(spark):
     assert all(r.overlap.runs == [] for r in with_overlaps(docs, items.limit(0)).collect())
 
 
+def test_items_without_an_id_count(spark, tmp_path):
+    docs = [(1, "where is the quiet river"), (2, "a red hen sat down"), (3, "nothing here")]
+    items = [(None, "where is the quiet river"), ("b", "where is the quiet river"), (None, "a red hen sat down")]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id STRING, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: (r.n_hit, r.n_items, r.items_sha256, r.contaminated)
+           for r in benchmark_overlaps(spark, str(tmp_path)).collect()}
+    ids = {n: hashlib.sha256(n.encode()).hexdigest() for n in ("b", "")}
+    assert got == {1: (5, 1, ids["b"], True), 2: (5, 0, ids[""], True), 3: (0, 0, ids[""], False)}
+
+
 def test_spans_point_into_the_original_text():
     text = "Ça: «Where IS» the\tquiet river?"
     runs = Benchmark([("a", "is the quiet")], 13).overlaps(normal_words(text.replace("»", " ")))
