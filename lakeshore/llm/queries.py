@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import (decontamination, exact_dedup, language_id, near_dedup, packing, quality, secret_scan,
-                           sharding, span_dedup, toxicity)
+from lakeshore.llm import (decontamination, exact_dedup, language_id, line_quality, near_dedup, packing, quality,
+                           secret_scan, sharding, span_dedup, toxicity)
 from lakeshore.llm.sample import labelled_sample
 
 
@@ -114,3 +114,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in padded batches of a fixed token budget."""
     return packing.pack(table(spark, source_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repetitions, and whether it passes the rules."""
+    return line_quality.line_quality(table(spark, source_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "lost_words")
