@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,10 @@ def session_conf(spark: SparkSession, key: str, value: str):
 
 
 def _literal(v) -> str:
-    return "NULL" if v is None else (f"'{v}'" if isinstance(v, str) else str(v))
+    if v is None:
+        return "NULL"
+    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+    return str(v) if isinstance(v, (int, float)) else f"'{text}'"
 
 
 def rewrite_partitions(lake: Lakehouse, layer: str, name: str, changes: DataFrame,
@@ -46,12 +51,14 @@ def rewrite_partitions(lake: Lakehouse, layer: str, name: str, changes: DataFram
     cols = table.columns
     changes = materialize(changes.select(*cols))
     old_parts = table.join(changes.select(*keys), keys, "left_semi")
-    touched_df = old_parts.select(*partition_cols).union(changes.select(*partition_cols)).distinct()
+    touched_df = materialize(old_parts.select(*partition_cols).union(changes.select(*partition_cols)).distinct())
     # One row per partition value: bounded by the table's partition count.
     touched = [tuple(r) for r in touched_df.collect()]
     if not touched:
         return []
-    in_touched = table.join(F.broadcast(touched_df), partition_cols, "left_semi").select(*cols)
+    # Rows without a partition value form a partition too.
+    same = reduce(operator.and_, [table[c].eqNullSafe(touched_df[c]) for c in partition_cols])
+    in_touched = table.join(F.broadcast(touched_df), same, "left_semi").select(*cols)
     merged = merge_upsert(in_touched, changes, keys)
     staged_path = f"{lake.path(layer, name)}__staged"
     merged.write.mode("overwrite").parquet(staged_path)

@@ -42,6 +42,25 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
         "frequency", round_money(F.col("_spend")).alias("monetary"))
 
 
+def customer_lifetime_value(orders: DataFrame) -> DataFrame:
+    """Projected spend per customer over the next year.
+
+    Average order value times orders per year, less the share of a year since the last order.  Order
+    histories shorter than a year count as one.
+    """
+    per = materialize(orders.groupBy("customer_id").agg(
+        F.min("order_date_only").alias("_first"), F.max("order_date_only").alias("_last"),
+        F.count(F.lit(1)).alias("frequency"), F.sum("total_amount").alias("_spend")))
+    reference_day = per.select(F.max("_last")).scalar()
+    return (per.withColumn("recency_days", F.datediff(reference_day, "_last"))
+            .withColumn("average_order_value", F.col("_spend") / F.col("frequency"))
+            .withColumn("orders_per_year", F.col("frequency") * 365
+                        / F.greatest(F.datediff(reference_day, "_first"), F.lit(365)))
+            .select("customer_id", "recency_days", "frequency", "average_order_value", "orders_per_year",
+                    (F.col("average_order_value") * F.col("orders_per_year")
+                     * F.greatest(1 - F.col("recency_days") / 365, F.lit(0.0))).alias("projected_spend")))
+
+
 def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     """Distinct active customers per (first-order month, months since).
 
@@ -259,6 +278,10 @@ def customer_rfm_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_rfm(_orders(spark, source_dir))
 
 
+def customer_lifetime_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_lifetime_value(valid_orders(Extracts(spark, source_dir).orders))
+
+
 def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_cohort_retention(_orders(spark, source_dir))
 
@@ -356,6 +379,14 @@ SELECT customer_id, max(order_date_only) AS last_order_date,
   count(*) AS frequency, round(sum(total_amount), 2) AS monetary
 FROM v GROUP BY 1"""
 
+CUSTOMER_LIFETIME_VALUE_SQL = _CTE + """,
+r AS (SELECT max(order_date_only) AS day FROM v),
+k AS (SELECT customer_id, CAST((SELECT day FROM r) - max(order_date_only) AS INTEGER) AS recency_days,
+             count(*) AS frequency, sum(total_amount) / count(*) AS average_order_value,
+             count(*) * 365 / greatest((SELECT day FROM r) - min(order_date_only), 365) AS orders_per_year
+      FROM v GROUP BY 1)
+SELECT *, average_order_value * orders_per_year * greatest(1 - recency_days / 365, 0) AS projected_spend FROM k"""
+
 CUSTOMER_COHORT_RETENTION_SQL = _CTE + """,
 a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date_only) AS DATE) AS month FROM v),
 f AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY 1)

@@ -12,6 +12,7 @@ from lakeshore.operators.changes import (delete_where, latest_per_key, merge_ups
 from lakeshore.operators.partitions import rewrite_partitions
 from lakeshore.operators.profile import describe_columns
 from lakeshore.operators.quality import valid_rows
+from lakeshore.operators.versions import version_diff
 from lakeshore.plans.gold import VALID_ORDERS_CTE as _CTE
 from lakeshore.plans.silver import ORDER_RULES, valid_orders, valid_products
 from lakeshore.sources.extracts import Extracts
@@ -190,6 +191,12 @@ def read_version_zero_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_sequence(spark, source_dir).read(0)
 
 
+def orders_version_diff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows that differ between the first version and the one after the merge."""
+    table = change_sequence(spark, source_dir)
+    return version_diff(table.read(0), table.read(3), ORDER_KEY)
+
+
 def table_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return describe_columns(add_discount_column_job(spark, source_dir))
 
@@ -239,6 +246,21 @@ lp AS (SELECT product_id, arg_max(unit_price, (effective_from, unit_price)) AS l
        WHERE unit_price IS NOT NULL AND product_id IS NOT NULL GROUP BY 1)
 SELECT p.* REPLACE (coalesce(lp.latest, p.unit_price) AS unit_price) FROM p LEFT JOIN lp ON p.product_id = lp.product_id"""
 
+ORDERS_VERSION_DIFF_SQL = _CTE + ORDER_CHANGES_CTE + """,
+d AS (SELECT * REPLACE (CASE WHEN order_status = 'Pending' THEN 'Completed' ELSE order_status END AS order_status)
+      FROM v WHERE order_status IS NULL OR order_status <> 'Cancelled'),
+m AS (SELECT * FROM d WHERE order_id NOT IN (SELECT order_id FROM s2)
+      UNION ALL SELECT s2.* FROM d JOIN s2 ON d.order_id = s2.order_id
+      UNION ALL SELECT * FROM s2 WHERE order_id NOT IN (SELECT order_id FROM d)),
+x AS (SELECT * EXCLUDE (side), sum(side) AS copies FROM (SELECT *, -1 AS side FROM v UNION ALL SELECT *, 1 FROM m)
+      GROUP BY ALL HAVING sum(side) <> 0)
+SELECT * EXCLUDE (copies),
+       CASE WHEN copies > 0 AND order_id IN (SELECT order_id FROM v) THEN 'update_postimage'
+            WHEN copies > 0 THEN 'insert'
+            WHEN order_id IN (SELECT order_id FROM m) THEN 'update_preimage' ELSE 'delete' END AS change_type,
+       CAST(abs(copies) AS BIGINT) AS copies
+FROM x"""
+
 ADD_DISCOUNT_COLUMN_SQL = _CTE + "SELECT *, CAST(NULL AS DOUBLE) AS discount FROM v"
 READ_VERSION_ZERO_SQL = _CTE + "SELECT * FROM v"
 

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from lakeshore.plans import analytics, changes, gold, pipeline, reports, silver
+from lakeshore.plans import analytics, changes, gold, merchandising, pipeline, reports, silver
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -73,6 +73,12 @@ CASES = [
     (changes.add_discount_column_job, changes.ADD_DISCOUNT_COLUMN_SQL),
     (changes.read_version_zero_job, changes.READ_VERSION_ZERO_SQL),
     (changes.table_columns_job, changes.TABLE_COLUMNS_SQL),
+    (changes.orders_version_diff_job, changes.ORDERS_VERSION_DIFF_SQL),
+    (analytics.customer_lifetime_value_job, analytics.CUSTOMER_LIFETIME_VALUE_SQL),
+    (merchandising.return_rate_by_product_job, merchandising.RETURN_RATE_BY_PRODUCT_SQL),
+    (merchandising.stock_cover_job, merchandising.STOCK_COVER_SQL),
+    (merchandising.price_change_impact_job, merchandising.PRICE_CHANGE_IMPACT_SQL),
+    (merchandising.frequently_bought_together_job, merchandising.FREQUENTLY_BOUGHT_TOGETHER_SQL),
     (pipeline.landing_manifest_job, pipeline.LANDING_MANIFEST_SQL),
     (pipeline.landing_profile_report_job, pipeline.LANDING_PROFILE_REPORT_SQL),
     (pipeline.validation_counts_job, pipeline.VALIDATION_COUNTS_SQL),
