@@ -21,8 +21,8 @@ from lakeshore.sources.landing import add_lineage, landing_manifest, landing_rep
 from lakeshore.store.lakehouse import AuditLog, Lakehouse
 from lakeshore.store.versioned import VersionedTable
 
-LINEAGE = ["ingestion_timestamp", "source_file"]
 DATASETS = ("customers", "products", "orders")
+SCHEMAS = {d.name: d.schema for d in DAILY_EXTRACTS}
 SPLITS = {
     "customers": (valid_customers, quarantine_customers),
     "products": (valid_products, quarantine_products),
@@ -50,10 +50,13 @@ def run_concurrently(tasks: list) -> None:
 
 
 def bronze_stage(lake: Lakehouse, audit: AuditLog, src: Extracts) -> None:
-    """Each extract unchanged into its bronze table, with lineage; one audit row each."""
+    """Each extract unchanged into its bronze table, with lineage; one audit row each.
+
+    Columns that an extract has beyond the declared ones are kept too; silver leaves them out.
+    """
     def load(d):
         def task():
-            rows = lake.overwrite("bronze", d.name, add_lineage(src.read(d)))
+            rows = lake.overwrite("bronze", d.name, add_lineage(src.whole(d)))
             audit.record("Bronze Ingestion", d.name, rows)
         return task
     run_concurrently([load(d) for d in DAILY_EXTRACTS])
@@ -72,7 +75,7 @@ def silver_stage(lake: Lakehouse, audit: AuditLog) -> None:
     """
     def split(name):
         def task():
-            bronze = lake.table("bronze", name).drop(*LINEAGE)
+            bronze = lake.table("bronze", name).select(*SCHEMAS[name].fieldNames())
             valid, quarantine = SPLITS[name]
             if name == "orders":
                 table = silver_orders_table(lake)
@@ -127,7 +130,7 @@ def _count_tables(lake: Lakehouse, tables: list[tuple[str, str]], names: tuple[s
 
 
 def data_profile(src: Extracts) -> DataFrame:
-    parts = [column_profile(src.read(d), d.table) for d in DAILY_EXTRACTS]
+    parts = [column_profile(src.whole(d), d.table) for d in DAILY_EXTRACTS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,9 +106,13 @@ def read_source(spark: SparkSession, folder: str, dataset: Dataset, fmt: str = "
 
 def typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Text columns in the order and types of ``schema``."""
-    return rows.select(*[
+    return rows.select(*_typed_columns(rows, schema))
+
+
+def _typed_columns(rows: DataFrame, schema: T.StructType) -> list[Column]:
+    return [
         (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema])
+        for f in schema]
 
 
 def unreadable_values(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -134,6 +138,13 @@ class Extracts:
     def source(self, dataset: Dataset) -> DataFrame:
         return read_source(self.spark, self.folder, dataset, self.fmt)
 
+    def whole(self, dataset: Dataset) -> DataFrame:
+        """The extract with every column it has: the declared ones typed, then any others as they are."""
+        source = self.source(dataset)
+        declared = typed(source, dataset.schema) if self.fmt == "csv" else source
+        others = [c for c in source.columns if c not in declared.columns]
+        return declared if not others else source.select(*_typed_columns(source, dataset.schema), *others)
+
     def path(self, dataset: Dataset) -> str:
         return extract_path(self.folder, dataset, self.fmt)
 

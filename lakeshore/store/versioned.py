@@ -9,6 +9,8 @@ Layout under ``<root>/<layer>/<name>``:
   and the batches committed together share one group of files.
 * ``history``        one row per committed version.
 
+An APPEND version stores the added rows alone and reads its parent version with them.
+
 An ADD COLUMNS version stores no data: it reads its parent version with the new
 columns as NULL, so earlier versions keep their schema and files.
 
@@ -108,6 +110,30 @@ class VersionedTable:
         self._register(version, df.schema)
         return version
 
+    def append(self, df: DataFrame, source: str, operation: str = "APPEND") -> int:
+        """Commit the rows of ``df`` as an addition to the latest version.
+
+        ``source`` names where they come from.  Rows from a source that is already committed are not
+        added again, so a load stopped at any point can simply be repeated.  Returns the version that
+        holds them; ``appended`` reads them alone.
+        """
+        entries = self._entries()
+        for version, entry in entries.items():
+            if entry["kind"] == "append" and entry["detail"] == source:
+                return version
+        parent = max(entries)
+        obs = Observation(f"{self.name}_v{parent + 1}")
+        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .parquet(self.version_path(parent + 1)))
+        before = entries[parent]["row_count"]
+        rows = None if before is None else before + int(obs.get["rows"])
+        self._commit([(parent + 1, operation, rows, "append", parent, source)])
+        return parent + 1
+
+    def appended(self, version: int) -> DataFrame:
+        """The rows that an APPEND version added."""
+        return self.spark.read.parquet(self.version_path(version))
+
     def add_columns(self, fields: list[tuple[str, T.DataType]]) -> int:
         """Metadata-only version with new NULL columns; existing ones fail."""
         parent = self.latest_version()
@@ -225,6 +251,8 @@ class VersionedTable:
             schema = T._parse_datatype_string(entry["detail"])
             return parent.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema.fields})
         base = self._read(entry["parent_version"], entries)
+        if entry["kind"] == "append":
+            return base.unionByName(self.appended(version), allowMissingColumns=True)
         changes = self._changes_between(entry["parent_version"], version)
         latest = latest_per_key(changes, self.keys, ["version"]).drop("version")
         return merge_upsert(base, latest, self.keys, check=False)
@@ -259,6 +287,8 @@ class VersionedTable:
         below = self._data_paths(entry["parent_version"], entries)
         if entry["kind"] == "columns":
             return below
+        if entry["kind"] == "append":
+            return below + [self.version_path(version)]
         return below + self._change_groups(entry["parent_version"], version)
 
     def detail(self) -> DataFrame:

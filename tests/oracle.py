@@ -42,13 +42,15 @@ def _key(row):
 
 
 def close(a, b, rel=1e-9, cents=0.0100001) -> bool:
+    """Equal up to the order of summation, which may also turn the last cent of a rounded amount."""
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return abs(a - b) <= rel * max(abs(a), abs(b)) + cents
+        rounded = round(a, 2) == a and round(b, 2) == b
+        return abs(a - b) <= rel * max(abs(a), abs(b)) + (cents if rounded else 1e-9)
     return a == b
 
 

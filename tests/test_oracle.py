@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from lakeshore.plans import analytics, changes, gold, merchandising, pipeline, reports, silver
+from lakeshore.plans import analytics, changes, gold, merchandising, pipeline, refresh, replay, reports, silver
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -73,6 +73,8 @@ CASES = [
     (changes.add_discount_column_job, changes.ADD_DISCOUNT_COLUMN_SQL),
     (changes.read_version_zero_job, changes.READ_VERSION_ZERO_SQL),
     (changes.table_columns_job, changes.TABLE_COLUMNS_SQL),
+    (replay.replay_quarantined_customers_job, replay.REPLAY_QUARANTINED_CUSTOMERS_SQL),
+    (refresh.refresh_gold_after_changes_job, refresh.REFRESH_GOLD_AFTER_CHANGES_SQL),
     (changes.orders_version_diff_job, changes.ORDERS_VERSION_DIFF_SQL),
     (analytics.customer_lifetime_value_job, analytics.CUSTOMER_LIFETIME_VALUE_SQL),
     (merchandising.return_rate_by_product_job, merchandising.RETURN_RATE_BY_PRODUCT_SQL),
