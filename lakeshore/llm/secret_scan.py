@@ -47,8 +47,6 @@ SENSITIVE = {
 PLACEHOLDER = re.compile(r"(?i)\$|^(?:<.*>|x+|\*+|\.+|none|null|true|false|changeme|example|your.*|.*placeholder.*|todo)$")
 #: Literals that score less are not reported.
 LEAST_SCORE = 0.4
-#: A constant may be passed on through so many names.
-LONGEST_CHAIN = 10
 
 
 class Span(NamedTuple):
@@ -100,15 +98,10 @@ def strength(value: str) -> float:
 
 def named_spans(text: str) -> Iterator[Span]:
     """Literals that reach a sensitive name, directly or through other names."""
-    constants: dict[str, list[Term]] = {}
+    constants: dict[str, list[Term]] = {}  # what each name stands for at this point of the text
     for name, terms in pairs(text):
-        literals = list(terms)
-        for _ in range(LONGEST_CHAIN):
-            if not any(not t.quoted and t.value in constants for t in literals):
-                break
-            literals = [x for t in literals for x in (
-                constants[t.value] if not t.quoted and t.value in constants else [t])][:len(text)]
-        constants[name] = [t for t in terms if t.value != name]
+        resolved = (x for t in terms for x in (constants.get(t.value, [t]) if not t.quoted else [t]))
+        constants[name] = literals = list(dict.fromkeys(resolved))
         weight = sensitivity(name)
         if weight and (score := weight * strength("".join(t.value for t in literals))) >= LEAST_SCORE:
             for term in literals:
