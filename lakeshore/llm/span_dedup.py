@@ -92,11 +92,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                         F.explode(runs_column(text_col)).alias("run"))
             .select("id", "version", "run.*"))
-    repeated = runs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    # Both aggregates are stored before they are joined: Spark then knows their sizes and sends a small
+    # one to all tasks or splits a hash that a large share of the runs has.
     with short_lived_shuffles(docs.sparkSession):
+        repeated = materialize(runs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"))
         found = materialize(runs.join(repeated, "hash"))
     place = F.struct("id", "version", "start")
-    first = found.groupBy("hash").agg(F.min(place).alias("first"))
+    first = materialize(found.groupBy("hash").agg(F.min(place).alias("first")))
     return (found.join(first, "hash").filter(~place.eqNullSafe(F.col("first")))
             .select("id", "version", "start", "end").distinct())
 
