@@ -187,19 +187,19 @@ class VersionedTable:
                   .select(*cols, "version"))
         group = f"{self.changes_path}/group={last + 1:010d}"
         staged.sortWithinPartitions("version").write.mode("overwrite").parquet(group)
-        counts = (self._change_row_counts(base, last + len(pending), entries[base]["row_count"])
+        counts = (self._change_row_counts(base, last + len(pending), entries[base]["row_count"], group)
                   if count_rows else {})
         self._commit([(numbers[seq], operation, counts.get(numbers[seq]), "changes", base, label(seq))
                       for seq in pending])
         return [numbers[s] for s in pending]
 
-    def _change_row_counts(self, base: int, upto: int, base_rows: int) -> dict[int, int]:
+    def _change_row_counts(self, base: int, upto: int, base_rows: int, new_group: str) -> dict[int, int]:
         """Row count of each change version: the base rows plus the new keys so far.
 
         A replacement keeps a key's row multiplicity; only a key no earlier
         version had adds a row, at the version where it first appears.
         """
-        changes = self._changes_between(base, upto)
+        changes = self._changes_between(base, upto, [new_group])
         first_seen = changes.groupBy(*self.keys).agg(F.min("version").alias("first_version"))
         base_keys = self.read(base).select(*self.keys)
         new_per_version = dict(
@@ -210,8 +210,10 @@ class VersionedTable:
             out[v] = total
         return out
 
-    def _changes_between(self, after: int, upto: int) -> DataFrame:
-        return (self.spark.read.option("mergeSchema", True).parquet(self.changes_path)
+    def _changes_between(self, after: int, upto: int, uncommitted: list[str] | None = None) -> DataFrame:
+        """The change rows of some versions; files of other versions are not opened."""
+        groups = self._change_groups(after, upto) + (uncommitted or [])
+        return (self.spark.read.option("mergeSchema", True).parquet(*groups)
                 .filter((F.col("version") > after) & (F.col("version") <= upto)))
 
     def _next_version(self) -> int:
@@ -257,6 +259,10 @@ class VersionedTable:
         latest = latest_per_key(changes, self.keys, ["version"]).drop("version")
         return merge_upsert(base, latest, self.keys, check=False)
 
+    def has_changes_beside(self, source: str) -> bool:
+        """Whether change sets of another feed than ``source`` were ever committed."""
+        return any(e["kind"] == "changes" and not e["detail"].startswith(f"{source}:") for e in self._entries().values())
+
     def changed_share(self) -> float:
         """Bytes of the change files since the last snapshot, as a share of that snapshot."""
         snapshot = max(v for v, e in self._entries().items() if e["kind"] == "snapshot")
