@@ -7,6 +7,7 @@ has finished; rerunning replaces every table and appends fresh audit rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +68,19 @@ def silver_orders_table(lake: Lakehouse) -> VersionedTable:
     return VersionedTable(lake, "silver", "orders", keys=["order_id"])
 
 
-def silver_stage(lake: Lakehouse, audit: AuditLog) -> None:
+def silver_stage(lake: Lakehouse, audit: AuditLog, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Split each bronze table into silver and quarantine; audit the silver counts.
 
+    ``prepare``, if given, is applied to each table's rows before they are validated.
+
     Silver orders is written as a new WRITE version, so a rerun rebuilds it
     from bronze and later changes stay readable as older versions.
     """
     def split(name):
         def task():
             bronze = lake.table("bronze", name).select(*SCHEMAS[name].fieldNames())
+            if prepare:
+                bronze = prepare(bronze)
             valid, quarantine = SPLITS[name]
             if name == "orders":
                 table = silver_orders_table(lake)

@@ -10,6 +10,8 @@ Layout under ``<root>/<layer>/<name>``:
 * ``history``        one row per committed version.
 
 An APPEND version stores the added rows alone and reads its parent version with them.
+A REPLACE version also stores which values they replace (``replaced/<n>``), and leaves out
+its parent's rows with those.
 
 An ADD COLUMNS version stores no data: it reads its parent version with the new
 columns as NULL, so earlier versions keep their schema and files.
@@ -130,8 +132,28 @@ class VersionedTable:
         self._commit([(parent + 1, operation, rows, "append", parent, source)])
         return parent + 1
 
+    def replaced_path(self, version: int) -> str:
+        return f"{self.base}/replaced/{version:010d}"
+
+    def replace(self, df: DataFrame, values: DataFrame, operation: str = "REPLACE") -> int:
+        """Commit ``df`` in place of every row that has one of ``values`` (one or more columns) in those columns.
+
+        Only the new rows and the values are written.  NULL replaces nothing.
+        """
+        parent = self.latest_version()
+        values.distinct().write.mode("overwrite").parquet(self.replaced_path(parent + 1))
+        df.write.mode("overwrite").parquet(self.version_path(parent + 1))
+        rows = self._with_replaced(self.read(parent), parent + 1).count()
+        self._commit([(parent + 1, operation, rows, "replace", parent, ", ".join(values.columns))])
+        return parent + 1
+
+    def _with_replaced(self, rows: DataFrame, version: int) -> DataFrame:
+        values = self.spark.read.parquet(self.replaced_path(version))
+        kept = rows.join(values, values.columns, "left_anti").select(*rows.columns)
+        return kept.unionByName(self.appended(version), allowMissingColumns=True)
+
     def appended(self, version: int) -> DataFrame:
-        """The rows that an APPEND version added."""
+        """The rows that an APPEND or REPLACE version added."""
         return self.spark.read.parquet(self.version_path(version))
 
     def add_columns(self, fields: list[tuple[str, T.DataType]]) -> int:
@@ -255,6 +277,8 @@ class VersionedTable:
         base = self._read(entry["parent_version"], entries)
         if entry["kind"] == "append":
             return base.unionByName(self.appended(version), allowMissingColumns=True)
+        if entry["kind"] == "replace":
+            return self._with_replaced(base, version)
         changes = self._changes_between(entry["parent_version"], version)
         latest = latest_per_key(changes, self.keys, ["version"]).drop("version")
         return merge_upsert(base, latest, self.keys, check=False)
@@ -295,6 +319,8 @@ class VersionedTable:
             return below
         if entry["kind"] == "append":
             return below + [self.version_path(version)]
+        if entry["kind"] == "replace":
+            return below + [self.replaced_path(version), self.version_path(version)]
         return below + self._change_groups(entry["parent_version"], version)
 
     def detail(self) -> DataFrame:

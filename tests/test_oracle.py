@@ -8,7 +8,8 @@ import os
 
 import pytest
 
-from lakeshore.plans import analytics, changes, gold, merchandising, pipeline, refresh, replay, reports, silver
+from lakeshore.plans import (analytics, changes, cleaning, gold, merchandising, monthly, order_flow, pipeline, refresh, replay,
+                             reports, silver)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -81,6 +82,10 @@ CASES = [
     (merchandising.stock_cover_job, merchandising.STOCK_COVER_SQL),
     (merchandising.price_change_impact_job, merchandising.PRICE_CHANGE_IMPACT_SQL),
     (merchandising.frequently_bought_together_job, merchandising.FREQUENTLY_BOUGHT_TOGETHER_SQL),
+    (cleaning.clean_extract_values_job, cleaning.CLEAN_EXTRACT_VALUES_SQL),
+    (order_flow.order_status_transitions_job, order_flow.ORDER_STATUS_TRANSITIONS_SQL),
+    (monthly.customer_month_features_job, monthly.CUSTOMER_MONTH_FEATURES_SQL),
+    (monthly.department_dashboard_job, monthly.DEPARTMENT_DASHBOARD_SQL),
     (pipeline.landing_manifest_job, pipeline.LANDING_MANIFEST_SQL),
     (pipeline.landing_profile_report_job, pipeline.LANDING_PROFILE_REPORT_SQL),
     (pipeline.validation_counts_job, pipeline.VALIDATION_COUNTS_SQL),

@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import merge_upsert
+from lakeshore.operators.medians import exact_median
 from lakeshore.operators.partitions import rewrite_partitions
 from lakeshore.operators.versions import version_diff
-from lakeshore.plans import merchandising, refresh
+from lakeshore.plans import merchandising, redelivery, refresh
 from lakeshore.plans.changes import ORDER_KEY, order_changes
 from lakeshore.plans.gold import build_gold
 from lakeshore.plans.pipeline import bronze_stage, silver_stage
 from lakeshore.plans.replay import replay_customers
-from lakeshore.plans.silver import quarantine_customers, valid_customers, valid_orders, valid_products
+from lakeshore.plans.silver import (quarantine_customers, quarantine_orders, valid_customers, valid_orders,
+                                    valid_products)
 from lakeshore.sources.extracts import Extracts
 from lakeshore.store.lakehouse import AuditLog, Lakehouse
 from lakeshore.store.versioned import VersionedTable
@@ -118,3 +120,40 @@ def test_large_baskets_are_split_without_changing_the_pairs(spark, sf_small):
     everyone = merchandising.frequently_bought_together(orders, guest_account="nobody")
     assert everyone.count() > 50
     assert same_rows(everyone, merchandising.frequently_bought_together(orders, guest_account="nobody", part=2))
+
+
+def test_redelivered_files_replace_their_rows_in_every_layer(spark, sf_small):
+    """A file with corrected amounts, one that is empty now; repeating the delivery changes nothing."""
+    src, lake = Extracts(spark, sf_small), Lakehouse.fresh(spark)
+    layers = redelivery.OrderLayers(lake)
+    built_from = layers.load(src.orders)
+    lake.overwrite("silver", "customers", valid_customers(src.customers))
+    lake.overwrite("silver", "products", valid_products(src.products))
+
+    def rebuilt(orders):
+        return build_gold(orders, lake.table("silver", "customers"), lake.table("silver", "products"))
+
+    for name, table in rebuilt(layers.silver.read()).items():
+        lake.overwrite("gold", name, table)
+    names = [r[0] for r in src.orders.groupBy("extract_file").count().orderBy(F.desc("count"), "extract_file").limit(2).collect()]
+    files = spark.createDataFrame([(n,) for n in names], "extract_file STRING")
+    again = src.orders.filter(F.col("extract_file") == names[0]).withColumn("total_amount", F.lit(5.0))
+    expected = src.orders.filter(~F.col("extract_file").isin(names)).unionByName(again)
+    for _ in range(2):
+        report = {r.extract_file: r for r in redelivery.replace_redelivered_files(layers, files, again, built_from).collect()}
+        assert same_rows(layers.bronze.read().select(*src.orders.columns), expected)
+        assert same_rows(layers.silver.read(), valid_orders(expected))
+        assert same_rows(layers.quarantine.read(), quarantine_orders(expected))
+        for name, table in rebuilt(valid_orders(expected)).items():
+            cents = [F.round(c, 1).alias(c) if t == "double" else c for c, t in table.dtypes]
+            assert same_rows(lake.table("gold", name).select(*cents), table.select(*cents)), name
+    assert report[names[1]].bronze_after == report[names[1]].silver_after == 0 and report[names[1]].revenue_after is None
+    assert report[names[0]].revenue_after == 5.0 * report[names[0]].silver_after
+    assert same_rows(layers.silver.read(built_from), valid_orders(src.orders))
+
+
+def test_exact_median_of_even_odd_and_tied_groups(spark):
+    groups = {"a": [1, 2, 3, 40], "b": [7], "c": [5, 5, 5, 100, 100], "d": [0, 1000], "e": [-30, -3, 0, None]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k STRING, v INT")
+    got = dict(exact_median(rows, ["k"], "v", width=10).collect())
+    assert got == {"a": 2.5, "b": 7.0, "c": 5.0, "d": 500.0, "e": -3.0}
