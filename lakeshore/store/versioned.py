@@ -323,6 +323,11 @@ class VersionedTable:
             return below + [self.replaced_path(version), self.version_path(version)]
         return below + self._change_groups(entry["parent_version"], version)
 
+    def data_folders(self) -> list[str]:
+        """The folders that hold the rows of any version."""
+        own = [self.version_path(v) for v, e in self._entries().items() if e["kind"] in ("snapshot", "append", "replace")]
+        return own + self._change_groups(-1)
+
     def detail(self) -> DataFrame:
         """Storage details of the latest version: format, location, files, bytes.
 

@@ -145,7 +145,7 @@ def test_redelivered_files_replace_their_rows_in_every_layer(spark, sf_small):
         assert same_rows(layers.silver.read(), valid_orders(expected))
         assert same_rows(layers.quarantine.read(), quarantine_orders(expected))
         for name, table in rebuilt(valid_orders(expected)).items():
-            cents = [F.round(c, 1).alias(c) if t == "double" else c for c, t in table.dtypes]
+            cents = [F.round(c, 2).alias(c) if t == "double" else c for c, t in table.dtypes]
             assert same_rows(lake.table("gold", name).select(*cents), table.select(*cents)), name
     assert report[names[1]].bronze_after == report[names[1]].silver_after == 0 and report[names[1]].revenue_after is None
     assert report[names[0]].revenue_after == 5.0 * report[names[0]].silver_after
