@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,13 +16,13 @@ def version_diff(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """
     both = old.withColumn("_copies", F.lit(-1)).unionByName(new.withColumn("_copies", F.lit(1)), allowMissingColumns=True)
     columns = [c for c in both.columns if c != "_copies"]
-    changed = both.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).filter("_copies != 0")
-    # Only keys of changed rows are looked up, in both versions at once.
-    sides = (both.groupBy(*keys).agg(F.min("_copies").alias("_least"), F.max("_copies").alias("_most"))
-             .select(*[F.col(k).alias(f"_{k}") for k in keys], (F.col("_least") < F.col("_most")).alias("_in_both")))
-    same_key = reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    # Dealt out by key once: rows are compared, and their keys looked up, where they then are.
+    rows = both.repartition(*keys).groupBy(*columns).agg(
+        F.sum("_copies").alias("_copies"), F.min("_copies").alias("_least"), F.max("_copies").alias("_most"))
+    same_key = Window.partitionBy(*keys)
+    in_both = F.min("_least").over(same_key) < F.max("_most").over(same_key)
     added = F.col("_copies") > 0
-    return changed.join(sides, same_key).select(
+    return rows.withColumn("_in_both", in_both).filter("_copies != 0").select(
         *columns,
         F.when(F.col("_in_both"), F.when(added, "update_postimage").otherwise("update_preimage"))
         .otherwise(F.when(added, "insert").otherwise("delete")).alias("change_type"),

@@ -31,6 +31,8 @@ def test_version_diff_turns_old_into_new(spark):
     assert got == {("a", 1.0, "update_preimage", 2), ("c", 2.0, "update_preimage", 1), ("c", 3.0, "update_postimage", 1),
                    ("d", 4.0, "insert", 1), (None, 1.0, "delete", 1)}
     assert version_diff(old, old, ["k"]).isEmpty()
+    plan = version_diff(old, new, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # the rows of both versions travel once
 
 
 def test_refreshed_gold_equals_a_rebuild(spark, sf_small):
