@@ -23,6 +23,8 @@ GOLD_KEYS = {
     "customer_summary": ["customer_id"],
     "product_summary": ["product_id"],
 }
+#: The other order columns that the gold tables are computed from.
+GOLD_VALUES = ["quantity", "total_amount"]
 
 
 def refresh_gold(lake: Lakehouse, audit: AuditLog, orders: VersionedTable, since: int) -> DataFrame:
@@ -33,8 +35,11 @@ def refresh_gold(lake: Lakehouse, audit: AuditLog, orders: VersionedTable, since
     a run without changes leaves them as they are.  Returns each day's sales before and after.
     """
     current = orders.read()
-    changed = materialize(version_diff(orders.read(since), current, orders.keys)
-                          .select(*{c for keys in GOLD_KEYS.values() for c in keys}).distinct())
+    placed = list(dict.fromkeys(c for keys in GOLD_KEYS.values() for c in keys))
+    # Only columns that gold is computed from are compared.
+    read = list(dict.fromkeys([*orders.keys, *placed, *GOLD_VALUES]))
+    changed = materialize(version_diff(orders.read(since).select(*read), current.select(*read), orders.keys)
+                          .select(*placed).distinct())
     before = materialize(lake.table("gold", "daily_sales"))
     builds = {
         "daily_sales": daily_sales,

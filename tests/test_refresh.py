@@ -14,6 +14,7 @@ from lakeshore.plans.pipeline import bronze_stage, silver_stage
 from lakeshore.plans.replay import replay_customers
 from lakeshore.plans.silver import (quarantine_customers, quarantine_orders, valid_customers, valid_orders,
                                     valid_products)
+from lakeshore.session import data_files
 from lakeshore.sources.extracts import Extracts
 from lakeshore.store.lakehouse import AuditLog, Lakehouse
 from lakeshore.store.versioned import VersionedTable
@@ -35,6 +36,21 @@ def test_version_diff_turns_old_into_new(spark):
     assert plan.count("Exchange") == 1  # the rows of both versions travel once
 
 
+def test_gold_stays_when_no_column_it_is_computed_from_changed(spark, sf_small):
+    src, lake = Extracts(spark, sf_small), Lakehouse.fresh(spark)
+    orders = VersionedTable(lake, "silver", "orders", keys=ORDER_KEY)
+    orders.write(valid_orders(src.orders), "WRITE")
+    lake.overwrite("silver", "customers", valid_customers(src.customers))
+    lake.overwrite("silver", "products", valid_products(src.products))
+    for name, table in build_gold(orders.read(), lake.table("silver", "customers"), lake.table("silver", "products")).items():
+        lake.overwrite("gold", name, table)
+    files = {name: data_files(spark, lake.path("gold", name)) for name in refresh.GOLD_KEYS}
+    orders.write(orders.read().withColumn("order_status", F.lit("Archived")), "UPDATE")
+    report = refresh.refresh_gold(lake, AuditLog(lake), orders, 0)
+    assert files == {name: data_files(spark, lake.path("gold", name)) for name in refresh.GOLD_KEYS}
+    assert report.filter("orders_before != orders_after").isEmpty() and not report.isEmpty()
+
+
 def test_refreshed_gold_equals_a_rebuild(spark, sf_small):
     src, lake = Extracts(spark, sf_small), Lakehouse.fresh(spark)
     orders = VersionedTable(lake, "silver", "orders", keys=ORDER_KEY)
