@@ -10,9 +10,10 @@ signatures, which puts the most similar ones next to each other, and only neighb
 classes are compared.  Each of a few rounds sorts by other components and merges the classes it links.
 A text has at most two neighbours per band, so the work grows with the texts, whatever the families.
 
-Like the bands, this finds nearly all links: of the merges that comparing all pairs would make, 96 in
-100 in a family of loosely similar texts, and 99 where copies are close.  ``exact`` adds a search by
-rare shingles that finds every link between texts that share a band; its cost grows with the pairs.
+The rounds find nearly all links, and so leave few classes.  A search by rare shingles then finds every
+link between texts of different classes, whether they share a band or not.  Without ``exact`` it is left
+out: of the merges that comparing all pairs would make, 4 in 100 are then missing in a family of loosely
+similar texts, and 1 where copies are close.
 
 Defined results: texts of fewer than five words are one shingle; texts without words (NULL, empty,
 punctuation) are alike; rows that repeat an id and its text are one document.
@@ -89,7 +90,7 @@ def similarity_column(left: str, right: str) -> Column:
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           threshold: float = 0.8, exact: bool = False) -> DataFrame:
+                           threshold: float = 0.8, exact: bool = True) -> DataFrame:
     """One row per document: ``id``, ``version`` (hash of the text) and ``class``, a number.
 
     Documents of one class are copies or linked by a chain of similar texts.  The numbers differ
@@ -112,11 +113,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def _linked_nodes(texts: DataFrame, nodes: DataFrame, threshold: float, exact: bool) -> DataFrame:
-    """The ``class`` of every ``node`` that shares a band with another."""
+    """The ``class`` of every ``node`` that may be similar to another."""
     members = nodes.select("node", F.posexplode("bands").alias("number", "band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
     members = materialize(members.join(shared, "band"))
-    classes = materialize(members.select("node", F.col("node").alias("class")).distinct())
+    classes = materialize((nodes if exact else members).select("node", F.col("node").alias("class")).distinct())
     bearers = nodes.join(classes, "node").select("node", "bearer.*")
     candidates = (
         texts.join(bearers, texts["id"].eqNullSafe(bearers["id"]) & (texts["version"] == bearers["version"]))
@@ -132,9 +133,8 @@ def _linked_nodes(texts: DataFrame, nodes: DataFrame, threshold: float, exact: b
                 break
             classes = _merged(classes, links)
         if exact:
-            mixed = _mixed_members(members.join(classes, "node"))
-            links = materialize(_similar(possible_pairs(candidates.join(mixed, "node"), threshold), candidates, threshold))
-            classes = _merged(classes, links)
+            pairs = possible_pairs(candidates.join(classes, "node"), threshold)
+            classes = _merged(classes, materialize(_similar(pairs, candidates, threshold)))
     return classes
 
 
@@ -143,13 +143,6 @@ def _following(sketch: str, band: str) -> Column:
     return F.substring(F.concat(sketch, sketch), (F.col(band) + 1) * ROWS + 1, F.lit(ROUNDS * STEP))
 
 
-def _mixed_members(placed: DataFrame) -> DataFrame:
-    """``node`` and ``class`` of the members of all bands that hold several classes."""
-    mixed = (placed.groupBy("band").agg((F.min("class") != F.max("class")).alias("mixed"))
-             .filter("mixed").select("band"))
-    return materialize(placed.join(mixed, "band").select("node", "class").distinct())
-
-
 def _neighbours(placed: DataFrame, round_: int) -> DataFrame:
     """Members next to each other in a band, as pairs ``a``, ``b`` of different classes.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.bag_minhash import GOLDEN, mix, shingles
+from lakeshore.llm.storage import stored
 from lakeshore.llm.text import slices
 from lakeshore.session import materialize
 
@@ -84,12 +85,14 @@ def possible_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
     ``texts`` has ``node``, ``class`` and ``text``.  Every pair of at least ``threshold`` is found.
     """
-    rare = materialize(rare_shingles(texts, threshold))
+    with stored(rare_shingles(texts, threshold)) as rare:
+        # Most shingles occur in one class only.
+        several = (rare.groupBy("token").agg((F.min("class") != F.max("class")).alias("several"))
+                   .filter("several").select("token"))
+        rare = materialize(rare.join(several, "token"))
     # In a pair of different classes at most one text is of the shingle's main class, so the members
     # of a large class never meet each other.
-    mixed = (rare.groupBy("token").agg(F.mode("class").alias("main"), (F.min("class") != F.max("class")).alias("mixed"))
-             .filter("mixed").select("token", "main"))
-    rare = materialize(rare.join(mixed, "token"))
+    rare = rare.join(rare.groupBy("token").agg(F.mode("class").alias("main")), "token")
     member = F.struct("node", "class")
     one = rare.filter("class != main").select("token", member.alias("one"), "size", "left")
     other = rare.select("token", member.alias("other"), F.col("size").alias("other_size"),

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lakeshore.llm import near_dedup
 from lakeshore.llm.bag_minhash import shingles, signatures
 from lakeshore.llm.components import connected_components
 from lakeshore.llm.near_dedup import drop_near_duplicates, near_duplicate_classes, similarities
@@ -90,6 +91,18 @@ def test_exact_search_finds_pairs_hidden_in_a_family(make_docs):
     assert classes_of(near_duplicate_classes(make_docs(rows), exact=True).collect()) == expected
 
 
+def test_similar_texts_are_linked_without_a_shared_band(make_docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BANDS", 1)  # most pairs share none
+    rng = random.Random(6)
+    rows = []
+    for pair in range(40):
+        text = " ".join(f"p{pair}w{i}" for i in range(120))
+        rows += [(2 * pair, text), (2 * pair + 1, edited(rng, text, 2))]
+    docs = make_docs(rows)
+    assert all(similarity(rows[i][1], rows[i + 1][1]) >= 0.8 for i in range(0, 80, 2))
+    assert classes_of(near_duplicate_classes(docs).collect()) == {frozenset((i, i + 1)) for i in range(0, 80, 2)}
+
+
 @pytest.mark.parametrize("edits", [(0, 3), (1, 12)], ids=["tight", "loose"])
 def test_large_family(make_docs, edits):
     rng = random.Random(5)
