@@ -193,7 +193,7 @@ def class_leaders(classes: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          threshold: float = 0.8) -> DataFrame:
-    """The documents with one of each class left, whole rows."""
+    """The documents with one of each class left, whole rows; no two of them are similar."""
     keep = class_leaders(near_duplicate_classes(docs, id_col, text_col, threshold)).select("keep.*")
     return docs.join(keep, docs[id_col].eqNullSafe(keep["id"])
                      & (F.xxhash64(docs[text_col]) == keep["version"]), "left_semi")

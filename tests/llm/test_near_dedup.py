@@ -101,6 +101,7 @@ def test_similar_texts_are_linked_without_a_shared_band(make_docs, monkeypatch):
     docs = make_docs(rows)
     assert all(similarity(rows[i][1], rows[i + 1][1]) >= 0.8 for i in range(0, 80, 2))
     assert classes_of(near_duplicate_classes(docs).collect()) == {frozenset((i, i + 1)) for i in range(0, 80, 2)}
+    assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(range(0, 80, 2))
 
 
 @pytest.mark.parametrize("edits", [(0, 3), (1, 12)], ids=["tight", "loose"])
