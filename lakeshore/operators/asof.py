@@ -40,5 +40,6 @@ def asof_lookup(events: DataFrame, event_key: str, event_ts: str,
     cond = ((ev[event_key] == F.col("_pk")) & (ev["_month"] == F.col("_pm"))
             & (F.col("_pts") <= ev[event_ts])
             & (F.col("_until").isNull() | (ev[event_ts] < F.col("_until"))))
-    joined = ev.join(right, cond, "left")
+    # Merged, never broadcast: an interval has a row for each of its months, which size estimates do not see.
+    joined = ev.join(right.hint("merge"), cond, "left")
     return joined.drop("_pk", "_pts", "_until", "_pm", "_month").withColumnRenamed("_value", out)

@@ -53,3 +53,9 @@ def test_no_python_udfs_in_query_plans(spark, sf_small):
 
 def test_extract_folder_is_an_argument(sf_small):
     assert os.path.isdir(sf_small)
+
+
+def test_price_intervals_are_not_broadcast(spark, sf_small):
+    """They have a row per month, so they outgrow what a task can hold long before their estimate does."""
+    plan = _plan(analytics.order_price_asof_job(spark, sf_small))
+    assert "SortMergeJoin LeftOuter" in plan and "BroadcastHashJoin LeftOuter" not in plan
