@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +25,18 @@ def describe_columns(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: type, row count, NULL count and exact distinct non-NULL count.
 
-    All columns are profiled in one aggregation over the table.  NaN counts as
-    one value and is not NULL.
+    Each column has an aggregation of its own, which reads only that column, so a
+    task holds the distinct values of one column at a time.  NaN counts as one
+    value and is not NULL.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-    stats = df.agg(*aggs)
-    stacked = ", ".join(f"'{f.name}', '{_type_name(f.dataType)}', n{i}, d{i}" for i, f in enumerate(fields))
-    return stats.selectExpr(
-        f"'{table_name}' AS table_name",
-        f"stack({len(fields)}, {stacked}) AS (column_name, data_type, null_count, distinct_count)",
-        "rows AS row_count",
-    ).select("table_name", "column_name", "data_type", F.col("row_count").cast("bigint"),
-             F.col("null_count").cast("bigint"), F.col("distinct_count").cast("bigint"))
+    def profile(field) -> DataFrame:
+        c = F.col(f"`{field.name}`")
+        return df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(c.isNull()).alias("null_count"),
+                      F.count_distinct(c).alias("distinct_count")).select(
+            F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
+            F.lit(_type_name(field.dataType)).alias("data_type"), "row_count", "null_count", "distinct_count")
+
+    return reduce(DataFrame.unionByName, [profile(field) for field in df.schema.fields])
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

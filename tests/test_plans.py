@@ -2,6 +2,7 @@
 
 import os
 
+from lakeshore.operators.profile import column_profile
 from lakeshore.plans import analytics, gold, reports
 from lakeshore.plans.silver import valid_orders
 from lakeshore.sources.extracts import Extracts
@@ -59,3 +60,7 @@ def test_price_intervals_are_not_broadcast(spark, sf_small):
     """They have a row per month, so they outgrow what a task can hold long before their estimate does."""
     plan = _plan(analytics.order_price_asof_job(spark, sf_small))
     assert "SortMergeJoin LeftOuter" in plan and "BroadcastHashJoin LeftOuter" not in plan
+
+
+def test_distinct_values_are_counted_a_column_at_a_time(spark, sf_small):
+    assert "Expand" not in _plan(column_profile(Extracts(spark, sf_small).orders, "orders_raw"))
