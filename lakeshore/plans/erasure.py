@@ -17,6 +17,14 @@ ERASED = "ERASED"
 CUSTOMER_TABLES = [("bronze", "customers"), ("silver", "customers"), ("quarantine", "customers"), ("gold", "customer_summary")]
 ORDER_TABLES = [("bronze", "orders"), ("silver", "orders"), ("quarantine", "orders")]
 
+#: Up to so many requested ids are broadcast (about 100 MB), so that whole tables need not be shuffled to find them.
+BROADCAST_IDS = 1_000_000
+
+
+def requested_ids(requests: DataFrame) -> DataFrame:
+    ids = requests.select("customer_id").dropna().distinct()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
 
 def without_customers(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.join(requests, "customer_id", "left_anti").select(*rows.columns)
@@ -57,7 +65,7 @@ def erase_customers(lake: Lakehouse, requests: DataFrame) -> DataFrame:
     a requested id.  After a stop, the same call again completes the work.  Returns the rows deleted or
     changed per table, all stored versions together.
     """
-    requests = requests.select("customer_id").dropna().distinct()
+    requests = requested_ids(requests)
 
     def affected(rows: DataFrame) -> int:
         return rows.join(requests, "customer_id", "left_semi").count()

@@ -3,7 +3,7 @@
 import os
 
 from lakeshore.operators.profile import column_profile
-from lakeshore.plans import analytics, gold, reports
+from lakeshore.plans import analytics, erasure, gold, reports
 from lakeshore.plans.silver import valid_orders
 from lakeshore.sources.extracts import Extracts
 
@@ -64,3 +64,18 @@ def test_price_intervals_are_not_broadcast(spark, sf_small):
 
 def test_distinct_values_are_counted_a_column_at_a_time(spark, sf_small):
     assert "Expand" not in _plan(column_profile(Extracts(spark, sf_small).orders, "orders_raw"))
+
+
+def test_erasing_few_customers_does_not_shuffle_orders(spark, monkeypatch):
+    orders = spark.createDataFrame([("a",), ("b",), (None,)], "customer_id STRING")
+    asked = spark.createDataFrame([("a",), ("a",), (None,)], "customer_id STRING")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the size of the requests were not known
+    try:
+        for most, broadcast in ((1, True), (0, False)):
+            monkeypatch.setattr(erasure, "BROADCAST_IDS", most)
+            erased = erasure.with_erased_ids(orders, erasure.requested_ids(asked))
+            assert ("BroadcastHashJoin" in _plan(erased)) == broadcast
+            assert sorted(str(r[0]) for r in erased.collect()) == ["ERASED", "None", "b"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
