@@ -3,7 +3,7 @@
 import os
 
 from lakeshore.operators.profile import column_profile
-from lakeshore.plans import analytics, erasure, gold, reports
+from lakeshore.plans import analytics, erasure, gold, models, reports
 from lakeshore.plans.silver import valid_orders
 from lakeshore.sources.extracts import Extracts
 
@@ -63,7 +63,9 @@ def test_price_intervals_are_not_broadcast(spark, sf_small):
 
 
 def test_distinct_values_are_counted_a_column_at_a_time(spark, sf_small):
-    assert "Expand" not in _plan(column_profile(Extracts(spark, sf_small).orders, "orders_raw"))
+    src = Extracts(spark, sf_small)
+    for counted in (column_profile(src.orders, "orders_raw"), models.customer_order_features(valid_orders(src.orders))):
+        assert "Expand" not in _plan(counted)
 
 
 def test_erasing_few_customers_does_not_shuffle_orders(spark, monkeypatch):
