@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans.refresh import refresh_gold
 from lakeshore.plans.silver import quarantine_orders, valid_orders
+from lakeshore.session import materialize
 from lakeshore.sources.extracts import ORDERS_SCHEMA
 from lakeshore.sources.landing import add_lineage
 from lakeshore.store.lakehouse import AuditLog, Lakehouse
@@ -32,6 +33,7 @@ class OrderLayers:
 
     def file_totals(self, files: DataFrame, side: str) -> DataFrame:
         """Rows of each file in bronze and silver, and its revenue, in columns named for ``side``."""
+        files = F.broadcast(files)  # one row per file
         bronze = self.bronze.read().join(files, FILE, "left_semi").groupBy(FILE).agg(
             F.count(F.lit(1)).alias(f"bronze_{side}"))
         silver = self.silver.read().join(files, FILE, "left_semi").groupBy(FILE).agg(
@@ -47,6 +49,7 @@ def replace_redelivered_files(layers: OrderLayers, files: DataFrame, orders: Dat
     replaced rows are replaced by the same ones.  ``built_from`` is the version of silver orders that
     the gold tables were built from.  Returns each file's rows and revenue before and after.
     """
+    files = materialize(files)
     before = layers.file_totals(files, "before")
     version = layers.bronze.replace(add_lineage(orders, source_file=F.col(FILE)), files)
     rows = layers.bronze.appended(version).select(*ORDERS_SCHEMA.fieldNames())

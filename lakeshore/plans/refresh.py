@@ -38,7 +38,8 @@ def refresh_gold(lake: Lakehouse, audit: AuditLog, orders: VersionedTable, since
     placed = list(dict.fromkeys(c for keys in GOLD_KEYS.values() for c in keys))
     # Only columns that gold is computed from are compared.
     read = list(dict.fromkeys([*orders.keys, *placed, *GOLD_VALUES]))
-    changed = materialize(version_diff(orders.read(since).select(*read), current.select(*read), orders.keys)
+    old, new = orders.differing_rows(since)
+    changed = materialize(version_diff(old.select(*read), new.select(*read), orders.keys)
                           .select(*placed).distinct())
     before = materialize(lake.table("gold", "daily_sales"))
     builds = {

@@ -84,3 +84,12 @@ def test_detail_counts_only_files_that_are_read(spark, tmp_path):
     table.compact()
     assert changed >= 2 and table.detail().first().num_files == len(
         list((tmp_path / "silver/t/versions/0000000002").glob("part-*")))
+
+
+def test_only_replaced_and_new_rows_differ_after_a_replacement(spark, tmp_path):
+    table = VersionedTable(Lakehouse(spark, str(tmp_path), "differing_"), "silver", "t", keys=["k"])
+    table.write(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k INT, file STRING"), "WRITE")
+    for new in (4, 5):
+        table.replace(spark.createDataFrame([(new, "b")], "k INT, file STRING"), spark.createDataFrame([("b",)], "file STRING"))
+    found = [[sorted(r.k for r in side.collect()) for side in table.differing_rows(since)] for since in (1, 0)]
+    assert found == [[[4], [5]], [[1, 2, 3], [1, 3, 5]]]
