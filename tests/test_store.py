@@ -93,3 +93,12 @@ def test_only_replaced_and_new_rows_differ_after_a_replacement(spark, tmp_path):
         table.replace(spark.createDataFrame([(new, "b")], "k INT, file STRING"), spark.createDataFrame([("b",)], "file STRING"))
     found = [[sorted(r.k for r in side.collect()) for side in table.differing_rows(since)] for since in (1, 0)]
     assert found == [[[4], [5]], [[1, 2, 3], [1, 3, 5]]]
+
+
+def test_changes_of_an_empty_table_are_read_without_a_join(spark, tmp_path):
+    table = VersionedTable(Lakehouse(spark, str(tmp_path), "empty_"), "silver", "t", keys=["k"])
+    table.write(spark.createDataFrame([], "k INT, v STRING"), "CREATE")
+    table.apply_change_sets(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (2, "c", 2)], "k INT, v STRING, seq INT"), "seq")
+    rows = table.read()
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "a"), (2, "c")]
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
