@@ -19,6 +19,8 @@ from lakeshore.llm.text import Words, letters_and_digits
 
 SHINGLE_WORDS = 5
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Points drawn at a time: few enough for a processor's cache, many enough to outweigh numpy's calls.
+DRAWS = 1 << 12
 
 
 def nth(number: int) -> np.uint64:
@@ -28,9 +30,19 @@ def nth(number: int) -> np.uint64:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def sort_each(values: np.ndarray, sizes: np.ndarray) -> None:
+    """Sort consecutive runs of ``sizes`` values in place, each by itself."""
+    ends = np.cumsum(sizes)
+    for start, end in zip((ends - sizes).tolist(), ends.tolist()):
+        values[start:end].sort()
 
 
 def shingles(texts: list[str], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,19 +56,22 @@ def shingles(texts: list[str], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     first = np.flatnonzero(np.diff(docs, prepend=-1))
     length = np.diff(first, append=len(docs))
-    left = np.repeat(first + length, length) - np.arange(len(docs))  # words from here to the end
     rolling = mix(hashes + GOLDEN)
+    short, short_length = first[length < size], length[length < size]
+    whole = rolling[short]  # texts that end before their first shingle is full
     for step in range(1, size):
-        following = np.zeros_like(hashes)
-        following[:-step] = hashes[step:]
-        rolling = np.where(left > step, mix(rolling * GOLDEN + following), rolling)
-    starts = (left >= size) | np.isin(np.arange(len(docs)), first)
-    docs, rolling = docs[starts], rolling[starts]
-    order = np.lexsort((rolling, docs))
-    docs, rolling = docs[order], rolling[order]
-    new = np.flatnonzero((np.diff(docs, prepend=-1) != 0) | (np.diff(rolling, prepend=np.uint64(0)) != 0)
-                         | (np.arange(len(docs)) == 0))
-    return docs[new], rolling[new], np.diff(new, append=len(docs))
+        more = short_length > step
+        whole[more] = mix(whole[more] * GOLDEN + hashes[short[more] + step])
+        rolling = mix(rolling[:-1] * GOLDEN + hashes[step:])
+    found = np.zeros_like(hashes)
+    found[:len(rolling)] = rolling
+    found[short] = whole
+    sizes = np.maximum(length - size + 1, 1)
+    starts = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+    docs, found = docs[starts], found[starts]
+    sort_each(found, sizes)
+    new = np.flatnonzero((np.diff(docs, prepend=-1) != 0) | (found != np.roll(found, 1)))
+    return docs[new], found[new], np.diff(new, append=len(docs))
 
 
 def signatures(docs: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int,
@@ -79,22 +94,29 @@ def _first_points(result: np.ndarray, docs: np.ndarray, hashes: np.ndarray, coun
                   horizon: np.ndarray) -> None:
     """Enter all points up to each text's horizon into the signatures."""
     components = result.shape[1]
+    first_times = result.reshape(-1)
     low, high = 0, 1  # the level holds the units low + 1 to high
     while len(docs):
         width = high - low
         seeds, of, units = mix(hashes + nth(high)), docs, counts
         times, number = np.zeros(len(of)), 0
         while len(of):
-            number += 1
-            draws = mix(seeds + nth(number))
-            times = times - np.log(((draws >> np.uint64(11)) + 0.5) * 2.0 ** -53) / width
-            near = times <= horizon[of]
-            seeds, of, units, times, draws = seeds[near], of[near], units[near], times[near], draws[near]
-            places = mix(draws)
+            # One row per process: its next points, several at once where few processes are left.
+            steps = min(max(1, DRAWS // len(of)), 256)
+            draws = mix(seeds[:, None] + np.arange(number + 1, number + steps + 1).astype(np.uint64) * GOLDEN)
+            number += steps
+            points = -np.log(((draws >> np.uint64(11)) + 0.5) * 2.0 ** -53) / width
+            points[:, 0] += times
+            points = np.cumsum(points, axis=1)
+            near = points <= horizon[of][:, None]
+            found = np.flatnonzero(near)
+            process, places, found_times = found // steps, mix(draws.reshape(-1)[found]), points.reshape(-1)[found]
             unit = low + 1 + (places >> np.uint64(32)) % np.uint64(width)
-            inside = unit <= units
-            component = (places % np.uint64(components)).astype(np.int64)
-            np.minimum.at(result.reshape(-1), (of * components + component)[inside], times[inside])
+            inside = unit <= units[process]
+            component = of[process] * components + (places % np.uint64(components)).astype(np.int64)
+            np.minimum.at(first_times, component[inside], found_times[inside])
+            more = near[:, -1]
+            seeds, of, units, times = seeds[more], of[more], units[more], points[more, -1]
         more = counts > high
         docs, hashes, counts = docs[more], hashes[more], counts[more]
         low, high = high, 2 * high

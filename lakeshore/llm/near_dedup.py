@@ -29,9 +29,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.bag_minhash import band_keys, mix, shingles, signatures
+from lakeshore.llm.bag_minhash import band_keys, mix, shingles, signatures, sort_each
 from lakeshore.llm.components import connected_components
-from lakeshore.llm.prefix_join import possible_pairs
+from lakeshore.llm.prefix_join import numbered_shingles, possible_pairs
 from lakeshore.llm.storage import no_constraints, short_lived_shuffles, stored
 from lakeshore.llm.text import slices
 from lakeshore.session import materialize
@@ -69,13 +69,14 @@ def fingerprint_column(text: str) -> Column:
 
 def similarities(lefts: list[str], rights: list[str]) -> np.ndarray:
     """The exact weighted Jaccard similarity of each pair of texts."""
-    (ldocs, lhash, lcount), (rdocs, rhash, rcount) = shingles(lefts), shingles(rights)
-    docs, hashes, counts = (np.concatenate(x) for x in ((ldocs, rdocs), (lhash, rhash), (lcount, rcount)))
-    order = np.lexsort((hashes, docs))
-    docs, hashes, counts = docs[order], hashes[order], counts[order]
-    same = np.flatnonzero((docs[1:] == docs[:-1]) & (hashes[1:] == hashes[:-1]))
-    shared = np.bincount(docs[same], np.minimum(counts[same], counts[same + 1]), len(lefts))
-    return shared / np.maximum(1, np.bincount(docs, counts, len(lefts)) - shared)
+    docs, tokens = numbered_shingles([text for pair in zip(lefts, rights) for text in pair])
+    pairs = docs // 2
+    sizes = np.bincount(pairs, minlength=len(lefts))
+    # A text has no token twice, so equal ones within a pair are shared.
+    sort_each(tokens, sizes)
+    same = (pairs[1:] == pairs[:-1]) & (tokens[1:] == tokens[:-1])
+    shared = np.bincount(pairs[1:][same], minlength=len(lefts))
+    return shared / np.maximum(1, sizes - shared)
 
 
 def similarity_column(left: str, right: str) -> Column:

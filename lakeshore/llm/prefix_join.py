@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.bag_minhash import GOLDEN, mix, shingles
+from lakeshore.llm.bag_minhash import GOLDEN, mix, shingles, sort_each
 from lakeshore.llm.storage import stored
 from lakeshore.llm.text import slices
 from lakeshore.session import materialize
@@ -31,7 +31,9 @@ def numbered_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of every shingle; the n-th occurrence has a hash of its own."""
     docs, hashes, counts = shingles(texts)
     number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(docs, counts), mix(np.repeat(hashes, counts) + number.astype(np.uint64) * GOLDEN)
+    tokens, again = np.repeat(hashes, counts), np.flatnonzero(number)
+    tokens[again] = mix(tokens[again] + number[again].astype(np.uint64) * GOLDEN)
+    return np.repeat(docs, counts), tokens
 
 
 def _bucket(tokens: np.ndarray) -> np.ndarray:
@@ -59,16 +61,19 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
 def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
     """The beginning of every text: ``token``, and with it ``node``, ``class``, the text's ``size``
     in shingles and how many of them are ``left`` from this one on."""
-    frequencies = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts))
+    ranks = np.empty(BUCKETS, np.uint64)
+    ranks[np.argsort(shingle_frequencies(texts), kind="stable")] = np.arange(BUCKETS)
+    ranks = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [t or "" for t in batch["text"]]
             for part in slices(rows, SLICE_CHARS):
                 docs, tokens = numbered_shingles(rows[part])
-                order = np.lexsort((tokens, frequencies.value[_bucket(tokens)], docs))
-                docs, tokens = docs[order], tokens[order]
+                # The bucket's rank in place of its number: rare shingles sort first, and all stay distinct.
+                tokens = ranks.value[_bucket(tokens)] * np.uint64(2 ** 64 // BUCKETS) + tokens // np.uint64(BUCKETS)
                 sizes = np.bincount(docs, minlength=part.stop - part.start)
+                sort_each(tokens, sizes)
                 left = np.cumsum(sizes)[docs] - np.arange(len(docs))
                 size = sizes[docs]
                 near = left >= threshold * size - ROUNDING

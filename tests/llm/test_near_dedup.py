@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from lakeshore.llm import near_dedup
+from lakeshore.llm import bag_minhash, near_dedup
 from lakeshore.llm.bag_minhash import shingles, signatures
 from lakeshore.llm.components import connected_components
 from lakeshore.llm.near_dedup import drop_near_duplicates, near_duplicate_classes, similarities
@@ -47,6 +47,16 @@ def test_agreement_estimates_weighted_similarity():
             assert np.isclose(similarities([texts[i]], [texts[j]])[0], expected)
 
 
+def test_short_texts_draw_their_points_together(monkeypatch):
+    texts = ["one", "two words", "again and " * 300, " ".join(f"w{i}" for i in range(400))]
+    found, calls, mix = shingles(texts), [], bag_minhash.mix
+    monkeypatch.setattr(bag_minhash, "mix", lambda values: calls.append(1) or mix(values))
+    times = signatures(*found, len(texts), 180)
+    assert len(calls) < 1000
+    monkeypatch.setattr(bag_minhash, "DRAWS", 1)  # one point at a time
+    assert (signatures(*found, len(texts), 180) == times).all()
+
+
 def test_components_match_a_search(spark):
     rng = random.Random(2)
     pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)]
